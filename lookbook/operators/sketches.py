@@ -1,0 +1,73 @@
+"""Bounded-memory frequency sketch: mergeable Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters. For every Arrow batch it counts the
+batch exactly, adds the counts to its summary and, when more than ``k``
+keys remain, subtracts the (k+1)-th largest count from all and drops the
+keys that fall to zero. The per-task summaries are then summed with one
+small aggregation. Every estimate is at most the true count and at least
+the true count minus N / (k + 1), where N is the total row count.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship this module's functions to Python workers by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
+    """Return ``(key, est)`` summary rows and one ``(null, N)`` total row.
+
+    The key column must be a non-null 64-bit integer.
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            keys = batch[key]
+            total += len(keys)
+            counts = keys.value_counts()
+            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({key: summary.index.astype("int64"), "est": summary.values.astype("int64")})
+        total_row = pd.DataFrame({key: pd.array([None], dtype="Int64"), "est": [total]})
+        yield pd.concat([out.astype({key: "Int64"}), total_row], ignore_index=True)
+
+    schema = f"{key} long, est long"
+    return df.select(key).mapInPandas(summarise, schema)
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, error: float) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, with counts within ``error * N``.
+
+    Uses ``k = ceil(1 / error)`` counters per task, reports every key whose
+    estimate reaches ``share - error`` of N, so every key at or above
+    ``share`` is reported and none below ``share - error`` is.
+    """
+    import math
+
+    k = math.ceil(1.0 / error)
+    summaries = misra_gries(df, key, k)
+    merged = summaries.groupBy(key).agg(F.sum("est").alias("est"))
+    total = merged.where(F.col(key).isNull()).select(F.col("est").alias("_n"))
+    found = merged.where(F.col(key).isNotNull()).crossJoin(F.broadcast(total))
+    return found.where(F.col("est") >= (share - error) * F.col("_n")).select(
+        key, F.col("est").alias("est_quotes")
+    )

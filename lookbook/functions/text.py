@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's functions to Python workers by value, so executors
 # need not have the package installed.
@@ -26,7 +27,7 @@ def _normal_form(name):
     return text or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normalise(names: pd.Series) -> pd.Series:
     return names.map(_normal_form, na_action="ignore")
 

@@ -111,7 +111,8 @@ def _ordered_distinct_valid(records: DataFrame) -> DataFrame:
     return valid_records(records).distinct()
 
 
-_RECORD_ORDER = Window.partitionBy("id").orderBy("fetched_at", "fetch_batch")
+def _record_order():
+    return Window.partitionBy("id").orderBy("fetched_at", "fetch_batch")
 
 
 def build_history(records: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def build_history(records: DataFrame) -> DataFrame:
         "fetch_batch",
     )
     attrs = F.struct("name", "type", "rarity", "subtype", "skin", "chat", "flags")
-    rows = rows.withColumn("_attrs", attrs).withColumn("_prev", F.lag("_attrs").over(_RECORD_ORDER))
+    rows = rows.withColumn("_attrs", attrs).withColumn("_prev", F.lag("_attrs").over(_record_order()))
     starts = rows.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_attrs")))
     by_version = Window.partitionBy("id").orderBy("fetched_at", "fetch_batch")
     versions = starts.select(
@@ -167,8 +168,8 @@ def build_changes(records: DataFrame) -> DataFrame:
         F.to_json("flags").alias("flags"),
     )
     for a in WATCHED_ATTRIBUTES:
-        rows = rows.withColumn(f"_old_{a}", F.lag(a).over(_RECORD_ORDER))
-    rows = rows.withColumn("_first", F.row_number().over(_RECORD_ORDER) == 1)
+        rows = rows.withColumn(f"_old_{a}", F.lag(a).over(_record_order()))
+    rows = rows.withColumn("_first", F.row_number().over(_record_order()) == 1)
     diffs = F.array(
         *[
             F.struct(F.lit(a).alias("attribute"), F.col(f"_old_{a}").alias("old_value"), F.col(a).alias("new_value"))

@@ -137,8 +137,10 @@ def late_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# An ask falling to this share of the previous ask or lower raises an alert.
-DROP_ALERT_RATIO = 0.7
+# An ask falling to 7/10 of the previous ask or lower raises an alert; kept
+# as integers so the boundary compares exactly.
+DROP_ALERT_NUMERATOR = 7
+DROP_ALERT_DENOMINATOR = 10
 
 
 def drop_alerts(quotes: DataFrame) -> DataFrame:
@@ -151,7 +153,9 @@ def drop_alerts(quotes: DataFrame) -> DataFrame:
         utc_hour_start("observed_at"),
         out="prev_sell",
     )
-    hit = (F.col("prev_sell") > 0) & (F.col("sell_price") <= F.lit(DROP_ALERT_RATIO) * F.col("prev_sell"))
+    hit = (F.col("prev_sell") > 0) & (
+        F.col("sell_price") * DROP_ALERT_DENOMINATOR <= F.col("prev_sell") * DROP_ALERT_NUMERATOR
+    )
     return with_prev.where(hit).select(
         "item_id",
         "observed_at",
@@ -185,7 +189,7 @@ def quote_freshness_by_item(spark: SparkSession, base_dir: str, period_end: dt.d
 
 
 # A quote is anomalous when its ask is beyond this factor of the day's median.
-ANOMALY_FACTOR = 3.0
+ANOMALY_FACTOR = 3
 
 
 def price_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,8 +202,9 @@ def price_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     medians = exact_median(rows, ["item_id", "day"], "sell_price", out="median_sell")
     joined = rows.join(medians, ["item_id", "day"])
+    # The median is a whole or half number, so both sides compare exactly.
     far = (F.col("sell_price") > ANOMALY_FACTOR * F.col("median_sell")) | (
-        F.col("sell_price") < F.col("median_sell") / ANOMALY_FACTOR
+        F.col("sell_price") * ANOMALY_FACTOR < F.col("median_sell")
     )
     return joined.where(far).select(
         "item_id",

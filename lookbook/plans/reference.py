@@ -30,4 +30,6 @@ def reference_sql(name: str) -> str:
     """One self-contained statement computing query ``name``."""
     query = (_HERE / f"{name}.sql").read_text().strip().rstrip(";")
     ctes = ",\n".join(f"{view} AS (\n{body}\n)" for view, body in _views())
+    if query[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{query[4:].lstrip()}"
     return f"WITH {ctes}\n{query}"

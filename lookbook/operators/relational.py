@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
+from lookbook.sources.storage import work_root
+
 # Largest row count of a side that may be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -80,10 +82,14 @@ def upsert_by_key(base: DataFrame, updates: DataFrame, keys, order) -> DataFrame
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is small enough.
 
-    The count is one extra (cheap) job over an already-reduced side; past
-    the bound the plan is left to the planner's shuffle joins.
+    The side is first checkpointed to the shared checkpoint folder, so it is
+    computed once: the count reads the written copy, and the join reuses it
+    instead of running the side's lineage again. Past the bound the
+    checkpointed side is left to the planner's shuffle joins.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    work_root(df.sparkSession)
+    side = df.checkpoint()
+    return F.broadcast(side) if side.count() <= max_rows else side
 
 
 def pair_with(left: DataFrame, small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -73,3 +73,28 @@ WITH offers AS (
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY account_id ORDER BY sell NULLS FIRST, id) AS INTEGER) AS position
 FROM lines;
+
+-- per runnable request, its report lines in copper, brute force over candidates and quotes
+CREATE OR REPLACE TEMP VIEW request_lines AS
+WITH req AS (
+  SELECT * FROM report_requests WHERE NOT (max_buy IS NOT NULL AND max_sell IS NOT NULL)
+), offers AS (
+  SELECT r.request_id, r.style, c.id, c.name, c.type, c.subtype, c.rarity, c.skin, c.chat, q.buy, q.sell,
+         CASE WHEN r.max_buy IS NOT NULL THEN q.buy ELSE q.sell END AS active
+  FROM req r
+  JOIN candidates k ON k.account_id = r.account_id
+  JOIN catalogue c ON c.id = k.id
+  JOIN current_quotes q ON q.item_id = k.id
+  WHERE list_contains(string_split(r.types, ','), c.type)
+    AND (r.rarities IS NULL OR r.rarities = '' OR list_contains(string_split(r.rarities, ','), c.rarity))
+    AND (r.max_buy IS NULL OR q.buy <= r.max_buy)
+    AND (r.max_sell IS NULL OR q.sell <= r.max_sell)
+), lines AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, skin ORDER BY active, id) AS rn
+    FROM offers WHERE type <> 'MiniPet'
+  ) WHERE rn = 1
+  UNION ALL
+  SELECT * FROM offers WHERE type = 'MiniPet'
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY active, id) AS INTEGER) AS position FROM lines;

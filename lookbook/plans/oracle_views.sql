@@ -14,9 +14,10 @@ CREATE OR REPLACE TEMP VIEW usable_listings AS
 SELECT account_id, kind, fetched_at, body,
        list_transform(json_extract(trim(body), '$[*]'), lambda x: CAST(x AS BIGINT)) AS ids
 FROM wardrobe_listings
-WHERE status = 200 AND json_valid(trim(body)) AND json_type(trim(body)) = 'ARRAY'
-  AND coalesce(list_bool_and(list_transform(json_extract(trim(body), '$[*]'),
-                                            lambda x: json_type(x) IN ('BIGINT', 'UBIGINT'))), true);
+WHERE status = 200 AND coalesce(CASE WHEN json_valid(trim(body)) THEN
+        json_type(trim(body)) = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(json_extract(trim(body), '$[*]'),
+                                                  lambda x: json_type(x) IN ('BIGINT', 'UBIGINT'))), true) END, false);
 
 CREATE OR REPLACE TEMP VIEW latest_listings AS
 SELECT * FROM (
@@ -98,3 +99,26 @@ WITH req AS (
   SELECT * FROM offers WHERE type = 'MiniPet'
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY active, id) AS INTEGER) AS position FROM lines;
+
+-- quote objects of every response whose body is a JSON array of objects
+CREATE OR REPLACE TEMP VIEW response_quotes AS
+WITH ok AS (
+  SELECT batch_id, requested_at, status, json_extract(trim(body), '$[*]') AS elems
+  FROM quote_responses
+  WHERE coalesce(CASE WHEN json_valid(trim(body)) THEN
+          json_type(trim(body)) = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(json_extract(trim(body), '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)
+        END, false)
+), x AS (
+  SELECT batch_id, requested_at, status, CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos, unnest(elems) AS e FROM ok
+)
+SELECT batch_id, requested_at, status, pos,
+       CAST(json_extract(e, '$.id') AS BIGINT) AS id,
+       CAST(json_extract(e, '$.whitelisted') AS BOOLEAN) AS whitelisted,
+       CAST(json_extract(e, '$.buys.quantity') AS BIGINT) AS buy_quantity,
+       CAST(json_extract(e, '$.buys.unit_price') AS BIGINT) AS buy,
+       CAST(json_extract(e, '$.sells.quantity') AS BIGINT) AS sell_quantity,
+       CAST(json_extract(e, '$.sells.unit_price') AS BIGINT) AS sell
+FROM x;
+
+CREATE OR REPLACE TEMP VIEW candidate_ids AS SELECT DISTINCT id FROM candidates;

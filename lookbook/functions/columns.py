@@ -1,4 +1,4 @@
-"""Column expressions shared by the plans (F1-F5 and time helpers).
+"""Column expressions shared by the plans, including UTC time helpers.
 
 All are built-in Spark expressions, so they stay inside whole-stage
 code generation and never leave the JVM.
@@ -30,7 +30,7 @@ def _c(col) -> Column:
 
 
 def flag_untradeable(flags="flags") -> Column:
-    """True exactly when the flag list holds an untradeable flag (F1).
+    """True exactly when the flag list holds an untradeable flag.
 
     A null or empty list, or one with only other flags, gives false.
     """
@@ -50,13 +50,13 @@ def utc_hour_start(ts) -> Column:
 
 
 def copper_to_gold_rounded(copper) -> Column:
-    """Whole gold, halves to the even number (F3); exact via decimals."""
+    """Whole gold, halves to the even number; exact via decimals."""
     gold = _c(copper).cast("decimal(38,0)") / F.lit(COPPER_PER_GOLD).cast("decimal(38,0)")
     return F.bround(gold, 0).cast("long")
 
 
 def copper_to_gold_decimal(copper) -> Column:
-    """Fractional gold as a double (F2)."""
+    """Fractional gold as a double."""
     return _c(copper) / F.lit(float(COPPER_PER_GOLD))
 
 
@@ -71,12 +71,12 @@ def convert_price(copper, style) -> Column:
 
 
 def text_or_none(col) -> Column:
-    """Value as text, with a null written as ``None`` (D16)."""
+    """Value as text, with a null written as ``None``."""
     return F.coalesce(_c(col).cast("string"), F.lit("None"))
 
 
 def pair_label(left, right) -> Column:
-    """``left / right`` display label (F4)."""
+    """``left / right`` display label."""
     return F.concat(text_or_none(left), F.lit(" / "), text_or_none(right))
 
 
@@ -85,7 +85,7 @@ MARKUP_ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&#34;"),
 
 
 def escape_markup(col) -> Column:
-    """Escape the five HTML-special characters in one pass (F5); null stays null.
+    """Escape the five HTML-special characters in one pass; null stays null.
 
     The ampersand is replaced first, so escapes added later are not escaped again.
     """

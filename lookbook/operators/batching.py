@@ -42,7 +42,7 @@ def batch_of_position(pos, n, k) -> Column:
 
 
 def assign_batches(keys: DataFrame, key: str = "id", chunk_size: int = 100) -> DataFrame:
-    """Split distinct keys, ascending, into k = floor(n / chunk_size) + 1 contiguous batches (W1).
+    """Split distinct keys, ascending, into k = floor(n / chunk_size) + 1 contiguous batches.
 
     Returns ``(pos, key, batch)``; empty batches have no rows.
     """
@@ -54,7 +54,7 @@ def assign_batches(keys: DataFrame, key: str = "id", chunk_size: int = 100) -> D
 
 
 def batch_key_lists(batches: DataFrame, key: str = "id") -> DataFrame:
-    """One comma-separated key list per batch, in ascending position order (A7)."""
+    """One comma-separated key list per batch, in ascending position order."""
     agg = batches.groupBy("batch").agg(
         F.array_sort(F.collect_list(F.struct("pos", key))).alias("_keys"), F.min("pos").alias("first_pos")
     )

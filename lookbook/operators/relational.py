@@ -40,7 +40,7 @@ def best_per_group(
     order: Sequence[tuple[str, str]],
     drop_null: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep one whole row per group: the first by ``order`` (A3/A4, S7).
+    """Keep one whole row per group: the first by ``order``.
 
     ``order`` is a list of ``(column, "asc"|"desc")``; the last entries should
     make the choice unique. Rows with a null in ``drop_null`` never win.
@@ -59,7 +59,7 @@ def best_per_group(
 
 
 def exclude_keys(df: DataFrame, excluded: DataFrame, on) -> DataFrame:
-    """Drop rows whose key appears in ``excluded`` (J3-J6): a left anti join.
+    """Drop rows whose key appears in ``excluded``: a left anti join.
 
     Unlike ``NOT IN`` this can run as a sort-merge join at any size. Null
     keys never match, so callers filter them where they must not pass.
@@ -68,7 +68,7 @@ def exclude_keys(df: DataFrame, excluded: DataFrame, on) -> DataFrame:
 
 
 def upsert_by_key(base: DataFrame, updates: DataFrame, keys, order) -> DataFrame:
-    """Replace whole rows by key, insert new keys, keep the rest (S7).
+    """Replace whole rows by key, insert new keys, keep the rest.
 
     The first update per key by ``order`` wins, so applying the same updates
     twice gives the same table.

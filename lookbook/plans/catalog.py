@@ -36,7 +36,7 @@ def invalid_records(records: DataFrame) -> DataFrame:
 
 
 def flatten_items(records: DataFrame) -> DataFrame:
-    """Nested catalogue record -> stored item shape (P1, F1)."""
+    """Nested catalogue record -> stored item shape."""
     return records.select(
         "id",
         "name",
@@ -62,7 +62,7 @@ def catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def find_violations(records: DataFrame) -> DataFrame:
-    """Required-field and repeated-id violations, one row per (id, rule) (A8)."""
+    """Required-field and repeated-id violations, one row per (id, rule)."""
     checks = [F.sum(F.col(n).isNull().cast("long")).alias(f"missing_{n}") for n in REQUIRED_FIELDS[1:]]
     per_id = records.groupBy("id").agg(F.count(F.lit(1)).alias("repeated_id"), *checks)
     per_id = per_id.withColumn(

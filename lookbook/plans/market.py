@@ -247,7 +247,7 @@ def cheapest_item_per_skin(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_back_winners(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per skin, every equipment item tied at the lowest current ask (J8)."""
+    """Per skin, every equipment item tied at the lowest current ask."""
     offers = quoted_equipment(spark, base_dir)
     floors = offers.groupBy("skin").agg(F.min("sell").alias("sell"))
     winners = offers.join(floors, ["skin", "sell"], "left_semi")

@@ -43,7 +43,7 @@ def owned_skins(listings: DataFrame) -> DataFrame:
 
 
 def owned_minis(listings: DataFrame, mini_defs: DataFrame) -> DataFrame:
-    """(account_id, miniid): owned minis translated to their unlocking item ids (J1)."""
+    """(account_id, miniid): owned minis translated to their unlocking item ids."""
     latest = latest_usable(listings, MINIS)
     listed = latest.select("account_id", F.explode(F.array_distinct("ids")).alias("mini_id"))
     defs = broadcast_if_small(mini_defs.select("mini_id", F.col("item_id").alias("miniid")))
@@ -51,7 +51,7 @@ def owned_minis(listings: DataFrame, mini_defs: DataFrame) -> DataFrame:
 
 
 def ordered_items(buy_orders: DataFrame) -> DataFrame:
-    """(account_id, itemid, orders): distinct items each account has on order (A1)."""
+    """(account_id, itemid, orders): distinct items each account has on order."""
     return buy_orders.groupBy("account_id", F.col("item_id").alias("itemid")).agg(
         F.count(F.lit(1)).alias("orders")
     )
@@ -62,7 +62,7 @@ def wardrobe_accounts(listings: DataFrame) -> DataFrame:
 
 
 def blocked_skins(items: DataFrame, skins: DataFrame, orders: DataFrame) -> DataFrame:
-    """(account_id, skin) pairs an account owns or has an item on order for (J2, A2)."""
+    """(account_id, skin) pairs an account owns or has an item on order for."""
     item_skins = broadcast_if_small(items.where(F.col("skin").isNotNull()).select(F.col("id").alias("itemid"), "skin"))
     ordered = orders.select("account_id", "itemid").join(item_skins, "itemid").select("account_id", "skin")
     return skins.select("account_id", F.col("skinid").alias("skin")).unionByName(ordered).distinct()
@@ -119,7 +119,7 @@ class Wardrobes:
 
 
 def find_candidates(w: Wardrobes) -> DataFrame:
-    """Per account, items unlocking a skin or mini it neither owns nor has on order (Q1).
+    """Per account, items unlocking a skin or mini it neither owns nor has on order.
 
     The result is by definition one row per (account, still-missing item),
     so it pairs accounts with the catalogue-sized eligible item list and

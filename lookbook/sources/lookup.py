@@ -1,4 +1,4 @@
-"""Batched lookups against an outside service, run on the executors (S3).
+"""Batched lookups against an outside service, run on the executors.
 
 Each row of the batch table is one request: a batch number and its key
 list. The caller's ``fetch(keys: str) -> (status, body)`` runs inside the

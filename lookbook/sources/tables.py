@@ -1,4 +1,4 @@
-"""Readers for the landed raw tables (S4).
+"""Readers for the landed raw tables.
 
 Each raw table is one Parquet dataset named ``<name>.parquet`` under a base
 folder. Reads always use the declared schema, so column pruning and filter

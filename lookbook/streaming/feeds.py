@@ -12,7 +12,6 @@ make a restarted stream neither lose nor double-count rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lookbook.operators.relational import best_per_group

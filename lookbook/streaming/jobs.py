@@ -143,3 +143,12 @@ def stream_wardrobe_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     run_wardrobe_latest(spark, table_path(base_dir, "wardrobe_listings"), checkpoint, table)
     latest = read_upsert_log(spark, table, ["account_id", "kind"])
     return latest.where(F.col("fetched_at").isNotNull()).select("account_id", "kind", "fetched_at", "ids", "failed_fetches")
+
+
+def stream_price_drop_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price drop alerts maintained by the streaming job; equal to the batch alerts."""
+    from lookbook.streaming.alerts import read_drop_alerts, run_drop_alerts
+
+    root = fresh_dir(spark, "drop-alerts")
+    run_drop_alerts(spark, table_path(base_dir, "quote_records"), f"{root}/checkpoint", root)
+    return read_drop_alerts(spark, root)

@@ -80,3 +80,25 @@ def test_hourly_windows_restart(spark, feed):
         F.count(F.lit(1)).alias("quotes"), F.min("sell_price").alias("min_sell"), F.max("buy_price").alias("max_buy")
     )
     assert rows(got.select(*expected.columns)) == rows(expected)
+
+
+def test_drop_alerts_stream_equals_batch(spark, tmp_path):
+    from lookbook.plans.market import drop_alerts
+    from lookbook.streaming.alerts import read_drop_alerts, run_drop_alerts
+
+    # Made-up feed in three files. A late ask of 100 in the third file lands
+    # in the hour before an ask of 70, which then becomes an alert at exactly 70%.
+    first = [quote(1, 1, 100, 0), quote(1, 1, 60, 30), quote(2, 1, 50, 10), quote(2, 1, 50, 10)]
+    second = [quote(1, 1, 70, 130), quote(1, 1, 40, 200), quote(2, 1, 20, 70), quote(2, 1, None, 80)]
+    third = [quote(1, 1, 100, 100, late_minutes=900), quote(1, 1, 0, 210), quote(3, 1, 9, 5)]
+    folder = tmp_path / "feed"
+    root = str(tmp_path / "alerts")
+    ck = str(tmp_path / "ck")
+    for i, part in enumerate([first, second, third]):
+        spark.createDataFrame(part, QUOTE_RECORDS).coalesce(1).write.parquet(str(folder / f"part{i}"))
+        run_drop_alerts(spark, f"{folder}/*", ck, root)
+        got = rows(read_drop_alerts(spark, root))
+        assert got == rows(drop_alerts(landed(spark, str(folder))))
+    assert any(r[0] == 1 and r[4] == 70 for r in got)
+    run_drop_alerts(spark, f"{folder}/*", ck, root)
+    assert rows(read_drop_alerts(spark, root)) == rows(drop_alerts(landed(spark, str(folder))))

@@ -97,3 +97,9 @@ def test_labels(spark, base):
     rows = {r.id: r for r in report.display_labels(spark, base).collect()}
     assert rows[6].type_label == "Back / None"
     assert rows[2].price_label == "1 / 2"
+
+
+def test_missing_skin_demand(spark, base):
+    rows = {r.skin: (r.accounts, r.cheapest_sell) for r in report.missing_skin_demand(spark, base).collect()}
+    # Skin 20 is owned and skin 30 has an item on order; skin 50's only item is unquoted.
+    assert rows == {10: (1, 15000), 40: (1, 5000), 50: (1, None), 60: (1, 0)}

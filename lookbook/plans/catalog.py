@@ -248,3 +248,19 @@ def escape_markup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue names and chat links escaped for safe page output."""
     items = catalogue(spark, base_dir)
     return items.select("id", escape_markup("name").alias("name_html"), escape_markup("chat").alias("chat_html"))
+
+
+def refresh_catalog(spark: SparkSession, base_dir: str, table_root: str, quarantine_root: str) -> str:
+    """Load the catalogue: report violations, quarantine invalid records, publish a snapshot.
+
+    Violations and invalid records are written as new snapshots under
+    ``quarantine_root`` first; the catalogue snapshot under ``table_root``
+    becomes current only once it is completely written, so a failed load
+    leaves the previous catalogue in place. Returns the new snapshot path.
+    """
+    from lookbook.sources.snapshots import publish_snapshot
+
+    records = read_raw(spark, base_dir, "item_records")
+    publish_snapshot(find_violations(records), f"{quarantine_root}/violations")
+    publish_snapshot(invalid_records(records), f"{quarantine_root}/invalid_records")
+    return publish_snapshot(build_catalog(records), table_root)

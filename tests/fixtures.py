@@ -12,6 +12,7 @@ from lookbook.schemas import (
     ITEM_RECORDS,
     MINI_DEFS,
     QUOTE_RECORDS,
+    QUOTE_RESPONSES,
     REPORT_REQUESTS,
     WARDROBE_LISTINGS,
 )
@@ -54,6 +55,24 @@ REQUESTS = [
 ]
 
 
+def _quote_body(*quotes):
+    parts = [
+        f'{{"id":{i},"whitelisted":false,"buys":{{"quantity":1,"unit_price":{b}}},"sells":{{"quantity":1,"unit_price":{s}}}}}'
+        for i, b, s in quotes
+    ]
+    return "[" + ",".join(parts) + "]"
+
+
+# Lookup responses: a quote for two candidates, an error page, a later
+# re-quote of item 1 and a quote for item 15, which is no candidate.
+RESPONSES = [
+    (3001, 0, 200, "1,9", _quote_body((1, 4000, 25000), (9, 700, 900))),
+    (3002, 1, 503, "2", "<html><body>503 Service Unavailable</body></html>"),
+    (3003, 2, 200, "1", _quote_body((1, 4100, 24000))),
+    (3004, 3, 200, "15", _quote_body((15, 5, 6))),
+]
+
+
 def write_fixture(spark, folder: str) -> str:
     """Write the raw tables of the fixture under ``folder`` and return it."""
     records = [
@@ -72,6 +91,7 @@ def write_fixture(spark, folder: str) -> str:
         if buy is not None
     ]
     requests = [(rid, ACCOUNT, T0, types, rar, mb, ms, style) for rid, types, rar, mb, ms, style in REQUESTS]
+    responses = [(b, T0 + dt.timedelta(hours=h), st, ids, body) for b, h, st, ids, body in RESPONSES]
     for name, rows, schema in [
         ("item_records", records, ITEM_RECORDS),
         ("wardrobe_listings", listings, WARDROBE_LISTINGS),
@@ -79,6 +99,7 @@ def write_fixture(spark, folder: str) -> str:
         ("buy_orders", orders, BUY_ORDERS),
         ("quote_records", quotes, QUOTE_RECORDS),
         ("report_requests", requests, REPORT_REQUESTS),
+        ("quote_responses", responses, QUOTE_RESPONSES),
     ]:
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder

@@ -103,3 +103,12 @@ def test_missing_skin_demand(spark, base):
     rows = {r.skin: (r.accounts, r.cheapest_sell) for r in report.missing_skin_demand(spark, base).collect()}
     # Skin 20 is owned and skin 30 has an item on order; skin 50's only item is unquoted.
     assert rows == {10: (1, 15000), 40: (1, 5000), 50: (1, None), 60: (1, 0)}
+
+
+def test_refresh_prices(spark, base):
+    from lookbook.plans import pricing
+
+    got = {r.id: (r.buy, r.sell) for r in pricing.refresh_prices(spark, base).collect()}
+    # Item 1 keeps its later re-quote; item 15 is no candidate; the 503 batch is dropped.
+    assert got == {1: (4100, 24000), 2: (None, None), 6: (None, None), 7: (None, None), 9: (700, 900),
+                   10: (None, None), 11: (None, None), 14: (None, None)}

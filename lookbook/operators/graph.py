@@ -7,7 +7,7 @@ members and every node the smallest label of its groups, until nothing
 changes. Each round is two aggregations with map-side combining, so a group
 holding a large share of the nodes costs no skewed task, and nothing is
 collected: the only driver work is one count per round. Labels are
-checkpointed every round to keep the plan short.
+written to the shared work folder every round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookbook.sources.storage import work_root
+from lookbook.sources.storage import materialize
 
 
 def connected_components(
@@ -26,18 +26,16 @@ def connected_components(
     ``nodes`` lists every node once; ``memberships`` holds ``(node, group)``
     rows. Nodes without memberships form their own component.
     """
-    spark = nodes.sparkSession
-    work_root(spark)
-    members = memberships.select(node, group).where(F.col(group).isNotNull()).distinct()
-    members = members.checkpoint()
-    labels = nodes.select(node, F.col(node).alias("cluster")).checkpoint()
+    members = materialize(memberships.select(node, group).where(F.col(group).isNotNull()).distinct(), "members")
+    labels = materialize(nodes.select(node, F.col(node).alias("cluster")), "labels")
     for _ in range(max_rounds):
         group_min = members.join(labels, node).groupBy(group).agg(F.min("cluster").alias("g"))
         node_min = members.join(group_min, group).groupBy(node).agg(F.min("g").alias("g"))
-        updated = (
-            labels.join(node_min, node, "left")
-            .select(node, F.least("cluster", F.coalesce("g", "cluster")).alias("cluster"))
-            .checkpoint()
+        updated = materialize(
+            labels.join(node_min, node, "left").select(
+                node, F.least("cluster", F.coalesce("g", "cluster")).alias("cluster")
+            ),
+            "labels",
         )
         changed = updated.join(labels.withColumnRenamed("cluster", "old"), node).where("cluster <> old").count()
         labels = updated

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from lookbook.sources.storage import work_root
+from lookbook.sources.storage import materialize
 
 # Largest row count of a side that may be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -82,13 +82,12 @@ def upsert_by_key(base: DataFrame, updates: DataFrame, keys, order) -> DataFrame
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is small enough.
 
-    The side is first checkpointed to the shared checkpoint folder, so it is
-    computed once: the count reads the written copy, and the join reuses it
-    instead of running the side's lineage again. Past the bound the
-    checkpointed side is left to the planner's shuffle joins.
+    The side is first written once to the shared work folder: the count
+    reads the written copy, and the join reuses it instead of running the
+    side's lineage again. Past the bound the written side is left to the
+    planner's shuffle joins.
     """
-    work_root(df.sparkSession)
-    side = df.checkpoint()
+    side = materialize(df, "side")
     return F.broadcast(side) if side.count() <= max_rows else side
 
 
@@ -97,8 +96,27 @@ def pair_with(left: DataFrame, small: DataFrame, max_rows: int = DEFAULT_BROADCA
 
     Used only where the result is by definition one row per combination
     (an account and every catalogue look it could still unlock). ``small``
-    is a catalogue-sized side: when it is under the bound it is broadcast
-    and each ``left`` task emits its own pairs with no shuffle; otherwise
-    Spark's partitioned cartesian product spreads the pairs over tasks.
+    is a catalogue-sized side. Under the bound it is broadcast and each
+    ``left`` task emits its own pairs with no shuffle. Past the bound the
+    pairs are laid out on a grid: ``small`` is split into chunks of at most
+    ``max_rows`` rows and ``left`` into buckets, every left row is sent to
+    each chunk of its bucket and every chunk row to each bucket, and the
+    two meet in an equi-join on (bucket, chunk). Each task then holds one
+    bounded chunk, and all tasks share the work evenly. Grid cells come
+    from hashes of row contents, so a recomputed task gets the same rows.
     """
-    return left.crossJoin(broadcast_if_small(small, max_rows))
+    side = materialize(small, "side")
+    n = side.count()
+    if n <= max_rows:
+        return left.crossJoin(F.broadcast(side))
+    chunks = -(-n // max_rows)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, partitions // chunks)
+    cell = ["_grid_bucket", "_grid_chunk"]
+    lhs = left.withColumn(cell[0], F.pmod(F.xxhash64(*left.columns), F.lit(buckets))).withColumn(
+        cell[1], F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<bigint>"))
+    )
+    rhs = side.withColumn(cell[1], F.pmod(F.xxhash64(*side.columns), F.lit(chunks))).withColumn(
+        cell[0], F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>"))
+    )
+    return lhs.join(rhs, cell).drop(*cell)

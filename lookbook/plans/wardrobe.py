@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lookbook.functions.columns import EQUIPMENT_TYPES, MINI_TYPE, parse_id_array
 from lookbook.operators.relational import best_per_group, broadcast_if_small, exclude_keys, pair_with
 from lookbook.plans.catalog import catalogue
-from lookbook.sources.storage import work_root
+from lookbook.sources.storage import materialize
 from lookbook.sources.tables import read_raw
 
 SKINS = "skins"
@@ -86,7 +86,7 @@ class Wardrobes:
     """The account-side inputs of one landing folder.
 
     The catalogue is read by many branches of the plans built on it, so it
-    is derived once and checkpointed to the shared checkpoint folder; the
+    is derived once and written to the shared work folder; the
     other inputs stay lazy.
     """
 
@@ -96,8 +96,7 @@ class Wardrobes:
         self.listings = read_raw(spark, base_dir, "wardrobe_listings")
         self.mini_defs = read_raw(spark, base_dir, "mini_defs")
         self.buy_orders = read_raw(spark, base_dir, "buy_orders")
-        work_root(spark)
-        self.items = catalogue(spark, base_dir).checkpoint()
+        self.items = materialize(catalogue(spark, base_dir), "catalogue")
 
     def accounts(self) -> DataFrame:
         return wardrobe_accounts(self.listings)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,3 +29,18 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the work root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, which, when eager, runs the
+    plan twice: once for its count and again to write the files. Here the
+    plan runs once. The copy read back also gives the planner real file
+    sizes, and later scans of it prune columns and push filters down. It
+    lives in the shared folder, so a lost executor loses nothing.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

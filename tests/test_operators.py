@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lookbook.operators.batching import assign_batches, batch_key_lists, global_position
 from lookbook.operators.graph import connected_components
 from lookbook.operators.ordered import exact_median, previous_value
-from lookbook.operators.relational import best_per_group, upsert_by_key
+from lookbook.operators.relational import best_per_group, pair_with, upsert_by_key
 from lookbook.operators.sketches import heavy_hitters
 
 
@@ -109,3 +109,15 @@ def test_connected_components(spark):
     groups = spark.createDataFrame(members, "id long, group string")
     got = {r.id: r.cluster for r in connected_components(nodes, groups).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8}
+
+
+@pytest.mark.parametrize("max_rows", [100, 3, 1])
+def test_pair_with_gives_every_combination_once(spark, max_rows):
+    left = spark.createDataFrame([(a,) for a in [1, 2, 2, 3, None, 5]], "account_id long")
+    small = spark.createDataFrame([(i, i % 3) for i in range(10)] + [(4, 1)], "id long, skin long")
+    pairs = pair_with(left, small, max_rows=max_rows)
+    got = Counter(tuple(r) for r in pairs.collect())
+    want = Counter((a, i, s) for (a,) in left.collect() for (i, s) in small.collect())
+    assert got == want
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from lookbook.sources.storage import materialize
+from lookbook.sources.storage import materialize_counted
 
 # Largest row count of a side that may be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -79,16 +79,20 @@ def upsert_by_key(base: DataFrame, updates: DataFrame, keys, order) -> DataFrame
     return kept.unionByName(latest.select(*base.columns))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, stored: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is small enough.
 
-    The side is first written once to the shared work folder: the count
-    reads the written copy, and the join reuses it instead of running the
-    side's lineage again. Past the bound the written side is left to the
-    planner's shuffle joins.
+    A computed side is first written once to the shared work folder; the
+    write job counts its rows, and the join reuses the copy instead of
+    running the side's lineage again. A ``stored`` side (a filter or
+    projection of a table already on storage) is counted in place, since
+    counting it costs no more than a scan. Past the bound the side is left
+    to the planner's shuffle joins.
     """
-    side = materialize(df, "side")
-    return F.broadcast(side) if side.count() <= max_rows else side
+    if stored:
+        return F.broadcast(df) if df.count() <= max_rows else df
+    side, rows = materialize_counted(df, "side")
+    return F.broadcast(side) if rows <= max_rows else side
 
 
 def pair_with(left: DataFrame, small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -105,8 +109,7 @@ def pair_with(left: DataFrame, small: DataFrame, max_rows: int = DEFAULT_BROADCA
     bounded chunk, and all tasks share the work evenly. Grid cells come
     from hashes of row contents, so a recomputed task gets the same rows.
     """
-    side = materialize(small, "side")
-    n = side.count()
+    side, n = materialize_counted(small, "side")
     if n <= max_rows:
         return left.crossJoin(F.broadcast(side))
     chunks = -(-n // max_rows)

@@ -46,7 +46,7 @@ def owned_minis(listings: DataFrame, mini_defs: DataFrame) -> DataFrame:
     """(account_id, miniid): owned minis translated to their unlocking item ids."""
     latest = latest_usable(listings, MINIS)
     listed = latest.select("account_id", F.explode(F.array_distinct("ids")).alias("mini_id"))
-    defs = broadcast_if_small(mini_defs.select("mini_id", F.col("item_id").alias("miniid")))
+    defs = broadcast_if_small(mini_defs.select("mini_id", F.col("item_id").alias("miniid")), stored=True)
     return listed.join(defs, "mini_id").select("account_id", "miniid").distinct()
 
 
@@ -63,7 +63,9 @@ def wardrobe_accounts(listings: DataFrame) -> DataFrame:
 
 def blocked_skins(items: DataFrame, skins: DataFrame, orders: DataFrame) -> DataFrame:
     """(account_id, skin) pairs an account owns or has an item on order for."""
-    item_skins = broadcast_if_small(items.where(F.col("skin").isNotNull()).select(F.col("id").alias("itemid"), "skin"))
+    item_skins = broadcast_if_small(
+        items.where(F.col("skin").isNotNull()).select(F.col("id").alias("itemid"), "skin"), stored=True
+    )
     ordered = orders.select("account_id", "itemid").join(item_skins, "itemid").select("account_id", "skin")
     return skins.select("account_id", F.col("skinid").alias("skin")).unionByName(ordered).distinct()
 

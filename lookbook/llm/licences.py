@@ -12,14 +12,17 @@ are left after one plain search.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A sentence needs one of these words to be looked at.
-LICENCE_WORDS = (
-    r"licen[sc]|copyright|warrant|rights reserved|redistribut|permission is hereby|public domain|creative commons|"
-    r"apache\.org|gnu\.org|liable|endorse or promote|permission to use|any later version"
-)
+# A sentence needs one of these strings to be looked at.
+LICENCE_WORDS = [
+    "licen", "copyright", "warrant", "rights reserved", "redistribut", "permission is hereby", "public domain",
+    "creative commons", "apache.org", "gnu.org", "liable", "endorse or promote", "permission to use", "any later version",
+]
 VERSION = r"(?:version |v)?"
 
 # Name and pattern of each known sentence, most specific first. Patterns see
@@ -103,12 +106,16 @@ def _sentence_name(sentence: Column) -> Column:
     return F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES], F.lit(UNKNOWN))
 
 
+def _mentions_licence(text: Column) -> Column:
+    return reduce(or_, [text.contains(word) for word in LICENCE_WORDS])
+
+
 def licence_sentences(text: Column) -> Column:
     """Names of the licence sentences of ``text`` in order; sentences without licence words are left out."""
     sentences = F.split(F.regexp_replace(text, COMMENT_MARKS, ""), SENTENCE_BREAK)
-    relevant = F.filter(sentences, lambda s: F.lower(s).rlike(LICENCE_WORDS))
+    relevant = F.filter(sentences, lambda s: _mentions_licence(F.lower(s)))
     named = F.transform(F.transform(relevant, _normalised), _sentence_name)
-    return F.when(F.lower(text).rlike(LICENCE_WORDS), named).otherwise(F.array().cast("array<string>"))
+    return F.when(_mentions_licence(F.lower(text)), named).otherwise(F.array().cast("array<string>"))
 
 
 def match_rules(names: Column) -> Column:

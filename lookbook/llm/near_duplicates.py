@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lookbook.llm.shingles import Grouped, blocks, mix, shingle_sets
+from lookbook.llm.text import FILLED
 from lookbook.operators.graph import components_of_edges
 from lookbook.sources.storage import materialize
 
@@ -179,7 +180,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     schema = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, text_key long, set binary, n_shingles long, bands array<long>"
     sketches = materialize(source.mapInArrow(_sketch_batches(words), schema), "sketches")
     sample = F.min(F.struct("doc_id", "text_key"))
-    sets = sketches.where("n_shingles > 0").groupBy("set").agg(sample.alias("sample"), F.any_value("bands").alias("bands"))
+    sets = sketches.where("n_shingles > 0").groupBy("set").agg(
+        sample.alias("sample"), F.min("doc_id").alias("least"), F.any_value("bands").alias("bands")
+    )
     sets = materialize(sets, "sets")
 
     buckets = sets.select("set", F.explode("bands").alias("band"))
@@ -197,7 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     if not more.isEmpty():
         labels = components_of_edges(links.union(more))
 
-    first = sets.select("set", F.col("sample.doc_id").alias("least")).join(labels, sets["set"] == labels["node"], "left")
+    first = sets.select("set", "least").join(labels, sets["set"] == labels["node"], "left")
     component = F.coalesce("component", "set").alias("component")
     first = materialize(first.select("set", component, "least"), "first")
     ids = first.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -207,6 +210,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     )
 
 
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and others) without near copies: of each component, one with the smallest id stays.
+
+    Null and blank texts have no copies and all stay.
+    """
+    found = near_duplicates(docs, words, percent).where("component is not null")
+    first = found.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    keys = [F.xxhash64("first.doc_id").alias("_id_key"), F.col("first.text_key").alias("_text_key")]
+    keyed = docs.withColumns({"_id_key": F.xxhash64("doc_id"), "_text_key": F.xxhash64("text")})
+    # Rows equal in id and text are one document written twice.
+    kept = keyed.join(first.select(*keys), ["_id_key", "_text_key"]).dropDuplicates(["_id_key", "_text_key"])
+    blank = F.coalesce(~F.col("text").rlike(FILLED), F.lit(True))
+    return kept.select(*docs.columns).unionByName(docs.where(blank))
+
+
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate components of all documents on three-word shingles, from 85 % similarity."""
     found = near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"), words=3, percent=85)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookbook.llm.text import SPACE, WHITE, words
+from lookbook.llm.text import FILLED, SPACE, WHITE, words
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
@@ -24,15 +24,15 @@ MAX_REPEATED_PERCENT = 20
 MIN_KEPT_PERCENT = 50
 # A line without closing punctuation passes when it has this many words.
 MIN_OPEN_WORDS = 8
-# Marks used in menus, tables and symbol noise. A line fails with at least
-# MIN_MARKS of them and fewer than CHARS_PER_MARK characters for each.
+# Symbols used in menus, tables and noise. A line fails with at least MIN_MARKS
+# of them and fewer than CHARS_PER_MARK characters for each.
 MIN_MARKS = 3
 CHARS_PER_MARK = 25
-MARK = r"[#*$%&|<>»›•·]"
 # Stock phrases of web pages; only lines up to this length are looked at, as
 # running text may well mention them.
 MAX_BOILERPLATE_CHARS = 200
 
+RUNNING_TEXT = rf"^{SPACE}*(?:{FILLED}+{SPACE}+){{{MIN_OPEN_WORDS - 1}}}{FILLED}"
 SENTENCE_ENDS = list(".!?:;…。！？)]\"'”’»")
 BOILERPLATE = (
     r"\b(?:accept all cookies|we use cookies|enable javascript|javascript is (?:disabled|required)|"
@@ -41,22 +41,25 @@ BOILERPLATE = (
 )
 
 
-def line_passes(line: Column) -> Column:
+def line_passes(line: Column, symbols_in_text: Column) -> Column:
     """Whether a line with words is text worth keeping."""
-    marks = F.regexp_count(line, F.lit(MARK))
-    noisy = (marks >= MIN_MARKS) & (F.length(line) < CHARS_PER_MARK * marks)
+    marks = F.regexp_count(line, F.lit(SYMBOLS))
+    # Most texts have next to no symbols, so their lines are not searched for them.
+    noisy = (symbols_in_text >= MIN_MARKS) & (marks >= MIN_MARKS) & (F.length(line) < CHARS_PER_MARK * marks)
     boilerplate = (F.length(line) <= MAX_BOILERPLATE_CHARS) & F.lower(line).rlike(BOILERPLATE)
     closed = F.rtrim(line, F.lit(WHITE)).substr(-1, 1).isin(SENTENCE_ENDS)
-    return (closed | (F.size(words(line)) >= MIN_OPEN_WORDS)) & ~noisy & ~boilerplate
+    return (closed | line.rlike(RUNNING_TEXT)) & ~noisy & ~boilerplate
 
 
-def _window_hashes(hashes: Column) -> Column:
+def _window_hashes(words_of_text: Column) -> Column:
     """Hash of every run of five words."""
-    runs = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW)]))
-    return F.slice(runs, 1, F.greatest(F.size(hashes) - WINDOW + 1, F.lit(0)))
+    runs = F.transform(
+        words_of_text, lambda w, i: F.xxhash64(w, *[F.get(words_of_text, i + k) for k in range(1, WINDOW)])
+    )
+    return F.slice(runs, 1, F.greatest(F.size(words_of_text) - WINDOW + 1, F.lit(0)))
 
 
-def _repeated_words(hashes: Column, windows: Column) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """Words inside windows that occur twice or more; overlapping windows count a word once.
 
     Window hashes are sorted with their positions, so equal windows are
@@ -96,31 +99,37 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept"]
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), body.alias("_text"))
-    split = source.withColumns({"_words": words(F.col("_text")), "_lines": F.split("_text", "\n")})
-    hashed = split.withColumns(
+    split = source.withColumns(
         {
-            "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
-            "_filled": F.filter("_lines", lambda line: line.rlike(f"[^{SPACE[1:]}")),
+            "_words": words(F.col("_text")),
+            "_lines": F.split("_text", "\n"),
+            "n_symbols": F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"),
         }
     )
-    window = _window_hashes(F.col("_hashes"))
-    passed = F.filter("_lines", lambda line: ~line.rlike(f"[^{SPACE[1:]}") | line_passes(line))
-    counted = hashed.withColumns({"_windows": window, "_passed": passed}).select(
+    passed = F.filter("_lines", lambda line: ~line.rlike(FILLED) | line_passes(line, F.col("n_symbols")))
+    listed = split.withColumns(
+        {
+            "_windows": _window_hashes(F.col("_words")),
+            "_filled": F.filter("_lines", lambda line: line.rlike(FILLED)),
+            "_passed": passed,
+        }
+    )
+    counted = listed.select(
         "_row",
         F.size("_words").cast("long").alias("n_words"),
-        (F.length("_text") - F.regexp_count("_text", F.lit(SPACE))).cast("long").alias("word_chars"),
-        F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        "n_symbols",
         (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_hashes"), F.col("_windows")).cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
         F.array_join("_passed", "\n").alias("clean_text"),
+        (F.size("_passed") == F.size("_lines")).alias("_whole"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     left = F.length("clean_text") - F.regexp_count("clean_text", F.lit(SPACE))
-    judged = counted.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (100 * left >= MIN_KEPT_PERCENT * F.col("word_chars"))
-    )
+    enough = F.col("_whole") | (100 * left >= MIN_KEPT_PERCENT * F.col("word_chars"))
+    judged = counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough)
     own = [F.col("_row")[c].alias(c) for c in docs.columns if c not in added]
     return judged.select(*own, *added)
 

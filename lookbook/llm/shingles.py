@@ -56,9 +56,8 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets[1:] - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> Grouped:
-    """Hash of each word, with A to Z in lower case; words are separated by ASCII white space."""
-    raw, text_ends = utf8_bytes(texts)
+def word_bounds(raw: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after it; words end at ASCII white space and with their text."""
     space = _IS_SPACE[raw]
     text_starts = np.concatenate(([0], text_ends[:-1])).astype(np.int64)
     inner = text_starts[(text_starts > 0) & (text_starts < len(raw))]
@@ -68,7 +67,13 @@ def word_hashes(texts: pa.Array) -> Grouped:
     last = ~space
     last[:-1] &= space[1:]
     last[inner - 1] = ~space[inner - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(texts: pa.Array) -> Grouped:
+    """Hash of each word, with A to Z in lower case; words are separated by ASCII white space."""
+    raw, text_ends = utf8_bytes(texts)
+    starts, ends = word_bounds(raw, text_ends)
     hashes = np.empty(len(starts), np.uint64)
     powers = _powers(min(len(raw), BLOCK_BYTES) + 1, BASE)
     inverse = _powers(min(len(raw), BLOCK_BYTES) + 1, BASE_INVERSE)
@@ -123,3 +128,13 @@ def blocks(batch: pa.RecordBatch, column: str, limit: int = 2 * BLOCK_BYTES):
         stop = max(int(np.searchsorted(ends, done + limit, "right")), start + 1)
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def word_tails(texts: pa.Array) -> np.ndarray:
+    """The last three bytes of each word as one number, with A to Z in lower case."""
+    raw, text_ends = utf8_bytes(texts)
+    starts, ends = word_bounds(raw, text_ends)
+    out = np.zeros(len(starts), np.int64)
+    for k in (1, 2, 3):
+        out = out * 256 + np.where(ends - k >= starts, _FOLD[raw[np.maximum(ends - k, 0)]], 0)
+    return out

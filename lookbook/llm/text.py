@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 # The ASCII white space that separates words; every other character is part of a word.
 SPACE = r"[\x20\x09-\x0D]"
+FILLED = r"[^\x20\x09-\x0D]"
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
     """Words of ``text`` in order; an empty array for an empty text."""
-    # Splitting at one plain character needs no regular expression.
-    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
-    return F.filter(F.split(spaced, " "), lambda word: word != "")
+    inner = F.btrim(text, F.lit(WHITE))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, f"{SPACE}+"))
 
 
 def lower_ascii(text: Column) -> Column:

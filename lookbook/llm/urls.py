@@ -1,10 +1,10 @@
 """URL filtering that treats all addresses of one page alike.
 
 Rules allow or block a host, its subdomains and everything under a path.
-Pages without a rule of their own follow their aliases: addresses that
-differ only in scheme, ``www.`` or ``m.``, query, fragment or file ending, and
-addresses joined by canonical links and redirects. Aliases form connected
-components, found over the links alone, and the rules met anywhere in a
+Pages without a rule of their own follow their aliases. Addresses are linked by
+redirects, by canonical links in pages, and by the redirects that sites usually
+have: from ``www.`` and ``m.`` hosts, closing slashes and ``.html`` to the plain
+address. Linked addresses form connected components, and the rules met anywhere in a
 component decide for all its members. An explicit allow outweighs a block.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lookbook.llm.text import lower_ascii
 from lookbook.operators.graph import components_of_edges
+from lookbook.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULES = [
@@ -52,7 +53,12 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def page_address(host: Column, path: Column) -> Column:
-    """One name for the addresses that commonly serve the same page; null without a host."""
+    """Host and path as one name; null without a host."""
+    return F.when(host != "", F.concat(host, path))
+
+
+def plain_address(host: Column, path: Column) -> Column:
+    """The address to which sites usually redirect this one; null without a host."""
     site = F.regexp_replace(host, r"^(?:www|m)\.", "")
     page = F.regexp_replace(path, r"(?:/index)?(?:\.html?)?/*$", "")
     return F.when(host != "", F.concat(site, page))
@@ -81,7 +87,14 @@ def alias_links(pages: DataFrame) -> DataFrame:
     tagged = pages.where(F.lower("html").contains("canonical") | F.lower("html").contains("refresh"))
     links = tagged.select("host", "path", "address", F.explode(F.array(*tags)).alias("link"))
     target = links.select("address", link_target(F.col("host"), F.col("path"), F.col("link")).alias("target"))
-    return target.select(F.col("address").alias("a"), page_address(*host_and_path(F.col("target"))).alias("b"))
+    return _with_plain_addresses(target, "address", "target")
+
+
+def _with_plain_addresses(links: DataFrame, address: str, target: str) -> DataFrame:
+    """Edges from ``address`` to the URL ``target``, and from that one to its plain address."""
+    host, path = host_and_path(F.col(target))
+    ends = links.select(F.col(address).alias("a"), page_address(host, path).alias("b"), plain_address(host, path).alias("c"))
+    return ends.select("a", "b").union(ends.select("b", "c"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFrame | None = None) -> DataFrame:
@@ -102,29 +115,28 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
             "_own": matching_rule(F.col("host"), F.col("path"), rules),
         }
     )
-    links = alias_links(placed)
+    usual = placed.select(F.col("address").alias("a"), plain_address(F.col("host"), F.col("path")).alias("b"))
+    links = alias_links(placed).union(usual.where("a <> b"))
     if redirects is not None:
-        ends = [page_address(*host_and_path(F.col(c))).alias(n) for c, n in (("from_url", "a"), ("to_url", "b"))]
-        links = links.union(redirects.select(*ends))
-    component = components_of_edges(links)
-
-    # One row for each address, however many pages share it, takes part in the joins below.
-    addresses = placed.where("address is not null").groupBy("address").agg(
-        *[F.max(F.coalesce(F.col("_own.verdict") == v, F.lit(False))).alias(v) for v in (ALLOW, BLOCK)]
-    )
-    grouped = addresses.join(component, addresses["address"] == component["node"], "left").select(
-        "address", F.coalesce("component", "address").alias("alias_of"), ALLOW, BLOCK
+        start = page_address(*host_and_path(F.col("from_url")))
+        links = links.union(_with_plain_addresses(redirects.withColumn("_from", start), "_from", "to_url"))
+    # Every linked address counts, whether or not it was crawled.
+    split = F.regexp_extract("node", "^([^/]*)", 1), F.regexp_extract("node", "^[^/]*(.*)$", 1)
+    linked = components_of_edges(links).withColumn("_rule", matching_rule(*split, rules))
+    linked = materialize(linked.select("node", F.col("component").alias("alias_of"), F.col("_rule.verdict").alias("_verdict")))
+    decided = linked.groupBy("alias_of").agg(
+        *[F.max(F.coalesce(F.col("_verdict") == v, F.lit(False))).alias(v) for v in (ALLOW, BLOCK)]
     )
-    decided = grouped.groupBy("alias_of").agg(F.max(ALLOW).alias(ALLOW), F.max(BLOCK).alias(BLOCK))
-    inherited = (
-        grouped.select("address", "alias_of")
-        .join(decided, "alias_of")
-        .select("address", "alias_of", F.when(F.col(BLOCK) & ~F.col(ALLOW), BLOCK).otherwise(ALLOW).alias("_alias"))
+    inherited = linked.join(decided, "alias_of").select(
+        F.col("node").alias("address"),
+        "alias_of",
+        F.when(F.col(BLOCK) & ~F.col(ALLOW), BLOCK).otherwise(ALLOW).alias("_alias"),
     )
     own = [F.col(f"`{c}`") for c in pages.columns if c not in added]
     return placed.join(inherited, "address", "left").select(
         *own, "host", "path", F.col("_own.rule").alias("rule"),
-        F.coalesce("_own.verdict", "_alias", F.lit(ALLOW)).alias("verdict"), "alias_of",
+        F.coalesce("_own.verdict", "_alias", F.lit(ALLOW)).alias("verdict"),
+        F.coalesce("alias_of", "address").alias("alias_of"),
     )
 
 

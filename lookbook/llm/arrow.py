@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 from lookbook.llm.shingles import blocks
 
@@ -25,3 +27,9 @@ def with_columns(batch: pa.RecordBatch, drop: str, **added: pa.Array) -> pa.Reco
     """``batch`` without the column ``drop`` and with the ``added`` ones at its end."""
     kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != drop]
     return pa.RecordBatch.from_arrays([c for _, c in kept] + list(added.values()), [n for n, _ in kept] + list(added))
+
+
+def output_schema(df: DataFrame, drop: str = "", **added: DataType) -> StructType:
+    """Schema of ``with_columns`` on the rows of ``df``; any column may hold nulls."""
+    kept = [StructField(f.name, f.dataType) for f in df.schema if f.name != drop]
+    return StructType(kept + [StructField(name, kind) for name, kind in added.items()])

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from lookbook.llm.arrow import sliced, with_columns
+from lookbook.llm.arrow import output_schema, sliced, with_columns
 
 # One edit is allowed for this many characters.
 CHARS_PER_EDIT = 16
@@ -140,7 +139,7 @@ def match_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 block[text].append(row.item_id)
         if block:
             matches = out.schema["matches"].dataType
-            schema = StructType(list(out.schema)).add("_found", matches)
+            schema = output_schema(out, _found=matches)
             found = out.mapInArrow(_match_batches(dict(block), to_arrow_type(matches)), schema)
             out = found.withColumn("matches", F.concat("matches", "_found")).drop("_found")
     return out

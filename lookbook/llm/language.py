@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType
 
-from lookbook.llm.arrow import sliced, with_columns
+from lookbook.llm.arrow import output_schema, sliced, with_columns
 from lookbook.llm.shingles import utf8_bytes
 
 UNKNOWN = "und"
@@ -119,10 +119,11 @@ def train(labelled: DataFrame) -> Model:
     share = sizes.crossJoin(F.broadcast(sizes.agg(F.count(F.lit(1)).alias("languages"))))
     share = share.select("lang", (F.lit(float(TRAINING_TEXTS)) / (F.col("languages") * F.col("rows"))).alias("share"))
     draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = usable.join(share, "lang").where(draw < F.col("share")).select("text", "lang")
+    # There is one share for each language.
+    sample = usable.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
     schema = "lang string, centroid array<float>, weights array<float>, floor double"
     # The sample is bounded, so one task holds it.
-    rows = sample.coalesce(1).mapInArrow(_fit_batches, schema).collect()
+    rows = sample.repartition(1).mapInArrow(_fit_batches, schema).collect()
     if not rows:
         return Model([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), 0.0)
     centroids = np.array([r.centroid for r in rows], np.float32)
@@ -163,8 +164,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """
     source = docs.drop("lang_pred", "score", "rejected")
     source = source.withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    schema = StructType([f for f in source.schema if f.name != "_letters"])
-    schema = schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    schema = output_schema(source, "_letters", lang_pred=StringType(), score=DoubleType(), rejected=BooleanType())
     return source.mapInArrow(_predict_batches(model), schema)
 
 

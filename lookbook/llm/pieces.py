@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from lookbook.llm.arrow import lists, sliced, with_columns
+from lookbook.llm.arrow import lists, output_schema, sliced, with_columns
 from lookbook.sources.storage import materialize
 
 MODEL = "piece_bpe_32k.model"
@@ -244,8 +244,9 @@ def _trace_batches(vocabulary: Vocabulary):
 
 
 def _encode_giants(docs: DataFrame, vocabulary: Vocabulary, schema: StructType) -> DataFrame:
-    own = [f for f in docs.schema if f.name != "_text"]
-    cut = StructType(own).add("_key", "long").add("_part", "integer").add("_size", "integer").add("_chunk", "string")
+    cut = output_schema(
+        docs, "_text", _key=LongType(), _part=IntegerType(), _size=IntegerType(), _chunk=StringType()
+    )
     chunks = materialize(docs.mapInArrow(_chunk_batches(vocabulary.longest), cut), "chunks")
     work = chunks.select("_key", "_part", "_size", "_chunk").repartition("_key", "_part")
     matrices = work.mapInArrow(_transfer_batches(vocabulary), "_key long, _part int, _matrix array<double>")
@@ -257,7 +258,7 @@ def _encode_giants(docs: DataFrame, vocabulary: Vocabulary, schema: StructType)
     whole = traced.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("_part", "_ids"))).alias("_parts"))
     ids = F.flatten(F.transform("_parts", lambda p: p["_ids"])).alias("ids")
     rows = chunks.where("_part = 0").join(whole, "_key")
-    return rows.select(*[F.col(f"`{f.name}`") for f in own], ids).to(schema)
+    return rows.select(*[F.col(f"`{c}`") for c in schema.names if c != "ids"], ids)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -267,7 +268,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     vocabulary become the ids of their bytes. An input column ``ids`` is replaced.
     """
     source = docs.drop("ids").withColumn("_text", F.col(text))
-    schema = StructType([f for f in source.schema if f.name != "_text"]).add("ids", ArrayType(IntegerType()))
+    schema = output_schema(source, "_text", ids=ArrayType(IntegerType()))
     giant = F.coalesce(F.length("_text") >= CHUNK_CHARS, F.lit(False))
     plain = source.where(~giant).mapInArrow(_encode_batches(vocabulary), schema)
     return plain.unionByName(_encode_giants(source.where(giant), vocabulary, schema))
@@ -287,7 +288,7 @@ def _decode_batches(texts: list[bytes]):
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; the mark U+2581 comes back as a blank."""
     source = encoded.drop("decoded")
-    return source.mapInArrow(_decode_batches(vocabulary.texts), StructType(list(source.schema)).add("decoded", "string"))
+    return source.mapInArrow(_decode_batches(vocabulary.texts), output_schema(source, decoded=StringType()))
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:

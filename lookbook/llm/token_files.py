@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,7 +27,7 @@ from lookbook.sources.storage import fresh_dir
 
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
-# Text encoded at a time, and distinct words whose ids a task remembers.
+# Text encoded at a time, and distinct words whose ids a worker remembers.
 SLICE_BYTES = 4 << 20
 KNOWN_WORDS = 500_000
 ORC_OPTIONS = {
@@ -38,25 +40,38 @@ ORC_OPTIONS = {
 WORD = re.compile(r"[^ \t-\r]+")
 
 
+class _Encoder:
+    """Encodes each distinct word once: the tokenizer never joins text across white space."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]], end: bytes) -> list[bytes]:
+        """Ids of each text, given as its words, as little-endian 32-bit integers."""
+        new = list(set(chain.from_iterable(texts)) - self.known.keys())
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}i", *ids)
+        out = [b"".join([*map(self.known.__getitem__, words), end]) for words in texts]
+        if len(self.known) > KNOWN_WORDS:
+            for word in new:
+                del self.known[word]
+        return out
+
+
+# A worker process keeps its encoder, and so the frequent words, from task to task.
+_encoder = lru_cache(maxsize=1)(_Encoder)
+
+
 def _encode_batches(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        known: dict[str, list[int]] = {}
+        encoder, end = _encoder(tokenizer_json), struct.pack("<i", end_id)
         for part in sliced(batches, "text", SLICE_BYTES):
-            texts = [WORD.findall(text or "") for text in part.column("text").to_pylist()]
-            new = list(set(chain.from_iterable(texts)) - known.keys())
-            if len(known) + len(new) > KNOWN_WORDS:
-                known, new = {}, list(set(chain.from_iterable(texts)))
-            # The tokenizer never joins text across white space, so each distinct word is encoded once.
-            encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update(zip(new, (e.ids for e in encoded), strict=True))
-            ids, ends = [], []
-            for words in texts:
-                ids.extend(chain.from_iterable(map(known.__getitem__, words)))
-                ids.append(end_id)
-                ends.append(len(ids))
-            yield with_columns(part, "text", ids=lists(np.array(ids, np.int32), np.array(ends)))
+            found = encoder.encode([WORD.findall(text or "") for text in part.column("text").to_pylist()], end)
+            ends = np.cumsum([len(ids) // 4 for ids in found])
+            yield with_columns(part, "text", ids=lists(np.frombuffer(b"".join(found), "<i4"), ends))
 
     return run
 

@@ -114,8 +114,7 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
             "_passed": passed,
         }
     )
-    counted = listed.select(
-        "_row",
+    counts = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -124,6 +123,8 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
         F.array_join("_passed", "\n").alias("clean_text"),
         (F.size("_passed") == F.size("_lines")).alias("_whole"),
     )
+    # Generated columns are worked out once; a caller's filter on them is not rewritten into all that is above.
+    counted = listed.select("_row", F.inline(F.array(counts)))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )

@@ -61,8 +61,10 @@ class _Encoder:
         return out
 
 
-# A worker process keeps its encoder, and so the frequent words, from task to task.
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> _Encoder:
+    """A worker process keeps its encoder, and so the frequent words, from task to task."""
+    return _Encoder(tokenizer_json)
 
 
 def _encode_batches(tokenizer_json: str, end_id: int):

@@ -44,6 +44,7 @@ NEVER = -np.inf
 
 
 class Vocabulary(NamedTuple):
+    name: str
     scores: dict[str, tuple[int, float]]
     byte_ids: list[int]
     texts: list[bytes]
@@ -69,7 +70,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
     pieces = {model.id_to_piece(i): (i, float(s)) for i, s in zip(plain, scores, strict=True)}
-    return Vocabulary(pieces, byte_ids, texts, max(map(len, pieces)), float(scores.min()) - UNKNOWN_PENALTY)
+    return Vocabulary(model_file, pieces, byte_ids, texts, max(map(len, pieces)), float(scores.min()) - UNKNOWN_PENALTY)
 
 
 def normalised(text: str | None) -> str:
@@ -119,6 +120,17 @@ class _WordIds(dict):
         return found
 
 
+_KEPT: dict[str, _WordIds] = {}
+
+
+def _worker_words(vocabulary: Vocabulary) -> _WordIds:
+    """The word ids that this worker process keeps from task to task, for one vocabulary at a time."""
+    if vocabulary.name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[vocabulary.name] = _WordIds(vocabulary)
+    return _KEPT[vocabulary.name]
+
+
 def encode_text(text: str | None, words: _WordIds) -> list[int]:
     return list(chain.from_iterable([words[word] for word in WORD.findall(normalised(text))]))
 
@@ -185,7 +197,7 @@ def encode_chunk(text: str, size: int, entry: int, leave: int, words: _WordIds)
 
 def _encode_batches(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(vocabulary)
+        words = _worker_words(vocabulary)
         for part in sliced(batches, "_text", SLICE_BYTES):
             found = [encode_text(text, words) for text in part.column("_text").to_pylist()]
             values = np.fromiter(chain.from_iterable(found), np.int32)
@@ -234,7 +246,7 @@ def _states_of_text(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _trace_batches(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(vocabulary)
+        words = _worker_words(vocabulary)
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("_chunk", "_size", "_entry", "_leave")]
             found = [encode_chunk(*row, words) for row in zip(*columns, strict=True)]

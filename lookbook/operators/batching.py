@@ -12,20 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookbook.sources.storage import materialize
+
 
 def global_position(df: DataFrame, order: list[Column], out: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add a 0-based ``out`` position in the total order ``order`` (made unique by the caller)."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
-    )
+    # Range boundaries are sampled anew whenever the plan runs, so sizes and rows come from one stored copy.
+    ranged = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()), "positions")
+    ranged = ranged.withColumn("_pid", F.shiftright("_row", 33))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return ranged.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_offset") + F.col("_row")).drop(
-        "_pid", "_row", "_offset"
-    )
+    position = F.col("_offset") + F.col("_row") - F.shiftleft("_pid", 33)
+    return ranged.join(F.broadcast(offsets), "_pid").withColumn(out, position).drop("_pid", "_row", "_offset")
 
 
 def batch_of_position(pos, n, k) -> Column:

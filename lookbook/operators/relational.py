@@ -110,10 +110,11 @@ def pair_with(left: DataFrame, small: DataFrame, max_rows: int = DEFAULT_BROADCA
     from hashes of row contents, so a recomputed task gets the same rows.
     """
     side, n = materialize_counted(small, "side")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if n <= max_rows:
-        return left.crossJoin(F.broadcast(side))
+        # A short list of left rows may be one tiny partition, yet it makes most of the result.
+        return left.repartition(partitions).crossJoin(F.broadcast(side))
     chunks = -(-n // max_rows)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, partitions // chunks)
     cell = ["_grid_bucket", "_grid_chunk"]
     lhs = left.withColumn(cell[0], F.pmod(F.xxhash64(*left.columns), F.lit(buckets))).withColumn(

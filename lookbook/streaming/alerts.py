@@ -87,7 +87,7 @@ def alert_batch_writer(root: str):
         if new.isEmpty():
             new.unpersist()
             return
-        new.repartition("day").write.mode("append").partitionBy("day").parquet(rows_path)
+        new.repartition("day", "bucket").write.mode("append").partitionBy("day").parquet(rows_path)
         touched = new.select("item_id", "day", "bucket").distinct()
         stored = spark.read.parquet(rows_path)
         touched_rows = stored.join(touched, ["item_id", "day", "bucket"], "left_semi").distinct()

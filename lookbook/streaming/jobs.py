@@ -20,10 +20,6 @@ from lookbook.sources.storage import fresh_dir
 from lookbook.sources.tables import table_path
 from lookbook.streaming.feeds import read_feed, read_upsert_log, run_available, upsert_log_writer
 
-# How far behind the newest market time a quote may arrive and still count.
-# The feed delivers late rows up to three days late; the margin keeps them.
-DEFAULT_LATENESS = "4 days"
-
 
 def current_quotes_update(feed: DataFrame) -> DataFrame:
     """Streaming aggregation: each item's current quote, as changed rows per batch.
@@ -56,32 +52,38 @@ def read_current_quotes_table(spark: SparkSession, table: str) -> DataFrame:
     return read_upsert_log(spark, table, "item_id")
 
 
-def hourly_windows_update(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def hourly_windows(quotes: DataFrame) -> DataFrame:
     """Per item and UTC market hour: quote count, lowest ask and highest bid."""
-    timed = feed.withWatermark("observed_at", lateness)
-    agg = timed.groupBy("item_id", F.window("observed_at", "1 hour")).agg(
+    agg = quotes.groupBy("item_id", F.window("observed_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("quotes"), F.min("sell_price").alias("min_sell"), F.max("buy_price").alias("max_buy")
     )
     return agg.select("item_id", F.col("window.start").alias("window_start"), "quotes", "min_sell", "max_buy")
 
 
-def run_hourly_windows(spark: SparkSession, feed_path: str, checkpoint: str, table: str, lateness: str = DEFAULT_LATENESS) -> None:
-    updates = hourly_windows_update(read_feed(spark, feed_path, QUOTE_RECORDS), lateness)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(upsert_log_writer(table)), checkpoint)
+def run_hourly_windows(spark: SparkSession, feed_path: str, checkpoint: str, table: str) -> None:
+    """Store the windows of each micro-batch; rows may arrive however late, as no state is kept."""
+    write = upsert_log_writer(table)
+    feed = read_feed(spark, feed_path, QUOTE_RECORDS)
+    run_available(feed.writeStream.foreachBatch(lambda batch, n: write(hourly_windows(batch), n)), checkpoint)
 
 
-def dedup_feed(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Drop exact repeats (all columns equal, nulls equal) from the feed.
+def read_hourly_windows(spark: SparkSession, table: str) -> DataFrame:
+    """The windows of all micro-batches, merged."""
+    return spark.read.parquet(table).groupBy("item_id", "window_start").agg(
+        F.sum("quotes").alias("quotes"), F.min("min_sell").alias("min_sell"), F.max("max_buy").alias("max_buy")
+    )
 
-    The market time is part of the key, so the watermark bounds the state.
-    """
-    return feed.withWatermark("observed_at", lateness).dropDuplicates(feed.columns)
+
+def run_dedup(spark: SparkSession, feed_path: str, checkpoint: str, table: str) -> None:
+    """Store the distinct rows of each micro-batch; rows may arrive however late, as no state is kept."""
+    write = upsert_log_writer(table)
+    feed = read_feed(spark, feed_path, QUOTE_RECORDS)
+    run_available(feed.writeStream.foreachBatch(lambda batch, n: write(batch.distinct(), n)), checkpoint)
 
 
-def run_dedup(spark: SparkSession, feed_path: str, checkpoint: str, table: str, lateness: str = DEFAULT_LATENESS) -> None:
-    """Append each distinct feed row once to the Parquet table at ``table``."""
-    rows = dedup_feed(read_feed(spark, feed_path, QUOTE_RECORDS), lateness)
-    run_available(rows.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
+def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
+    """Each distinct feed row once, also if its copies came in different micro-batches."""
+    return spark.read.schema(QUOTE_RECORDS).parquet(table).select(*QUOTE_RECORDS.names).distinct()
 
 
 def wardrobe_latest_update(listings: DataFrame) -> DataFrame:
@@ -127,14 +129,14 @@ def quote_hourly_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly per-item quote windows, maintained by the streaming job."""
     checkpoint, table = _once(spark, "hourly-windows")
     run_hourly_windows(spark, table_path(base_dir, "quote_records"), checkpoint, table)
-    return read_upsert_log(spark, table, ["item_id", "window_start"])
+    return read_hourly_windows(spark, table)
 
 
 def dedup_quote_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quote feed with exact repeats removed, written by the streaming job."""
     checkpoint, table = _once(spark, "dedup-quotes")
     run_dedup(spark, table_path(base_dir, "quote_records"), checkpoint, table)
-    return spark.read.schema(QUOTE_RECORDS).parquet(table)
+    return read_deduplicated(spark, table)
 
 
 def stream_wardrobe_latest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from fixtures import ACCOUNT, write_fixture
 from lookbook.plans import report, requests, wardrobe
+from lookbook.plans.report import Market
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +113,11 @@ def test_refresh_prices(spark, base):
     # Item 1 keeps its later re-quote; item 15 is no candidate; the 503 batch is dropped.
     assert got == {1: (4100, 24000), 2: (None, None), 6: (None, None), 7: (None, None), 9: (700, 900),
                    10: (None, None), 11: (None, None), 14: (None, None)}
+
+
+def test_filtered_report_takes_one_cap_at_most(spark, base):
+    market = Market(spark, base)
+    with pytest.raises(ValueError, match="not both"):
+        requests.filtered_unlocks(market, max_buy=1, max_sell=1)
+    default = requests.filtered_unlocks(market).collect()
+    assert sorted(map(tuple, default)) == sorted(map(tuple, report.cheapest_unlocks(spark, base).collect()))

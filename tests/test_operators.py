@@ -37,6 +37,13 @@ def test_batch_key_lists_in_position_order(spark):
     ]
 
 
+def test_global_position_with_other_columns(spark):
+    df = spark.range(1_000_000).withColumn("v", F.hash("id")).withColumn("other", F.col("id").cast("string"))
+    placed = global_position(df, [F.col("v"), F.col("id")])
+    lowest, highest, distinct = placed.where("other is not null").agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")).first()
+    assert (lowest, highest, distinct) == (0, 999_999, 1_000_000)
+
+
 def test_global_position_descending(spark):
     rng = random.Random(1)
     data = [(i, rng.randint(0, 20)) for i in range(500)]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lookbook.plans.market import current_quotes
 from lookbook.schemas import QUOTE_RECORDS
 from lookbook.streaming import jobs
-from lookbook.streaming.feeds import read_upsert_log
 
 T = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -64,17 +63,31 @@ def test_dedup_restart(spark, feed):
     land(SECOND, "part2")
     jobs.run_dedup(spark, f"{folder}/*", ck, table)
     jobs.run_dedup(spark, f"{folder}/*", ck, table)
-    got = spark.read.schema(QUOTE_RECORDS).parquet(table)
+    got = jobs.read_deduplicated(spark, table)
     assert rows(got) == rows(landed(spark, folder).distinct())
 
 
+def test_rows_weeks_late_are_kept(spark, feed):
+    folder, land, tmp = feed
+    # Made-up quotes whose market time lies 10 and 20 days before the others, each landing in a later run.
+    day = 24 * 60
+    parts = [[quote(1, 5, 6, 30 * day)], [quote(1, 7, 8, 20 * day), quote(1, 5, 6, 30 * day)], [quote(1, 9, 9, 10 * day)]]
+    for i, part in enumerate(parts):
+        land(part, f"late{i}")
+        jobs.run_dedup(spark, f"{folder}/*", str(tmp / "ck1"), str(tmp / "dedup"))
+        jobs.run_hourly_windows(spark, f"{folder}/*", str(tmp / "ck2"), str(tmp / "hourly"))
+    every = landed(spark, folder)
+    assert rows(jobs.read_deduplicated(spark, str(tmp / "dedup"))) == rows(every.distinct())
+    assert rows(jobs.read_hourly_windows(spark, str(tmp / "hourly"))) == rows(jobs.hourly_windows(every))
+
+
 def test_hourly_windows_restart(spark, feed):
     folder, land, tmp = feed
     ck, table = str(tmp / "ck"), str(tmp / "hourly")
     jobs.run_hourly_windows(spark, f"{folder}/*", ck, table)
     land(SECOND, "part2")
     jobs.run_hourly_windows(spark, f"{folder}/*", ck, table)
-    got = read_upsert_log(spark, table, ["item_id", "window_start"])
+    got = jobs.read_hourly_windows(spark, table)
     all_rows = landed(spark, folder)
     expected = all_rows.groupBy("item_id", F.window("observed_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("quotes"), F.min("sell_price").alias("min_sell"), F.max("buy_price").alias("max_buy")

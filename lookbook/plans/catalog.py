@@ -111,8 +111,9 @@ def _ordered_distinct_valid(records: DataFrame) -> DataFrame:
     return valid_records(records).distinct()
 
 
-def _record_order():
-    return Window.partitionBy("id").orderBy("fetched_at", "fetch_batch")
+def _record_order(*attributes: str):
+    """An item's records in time; those of one fetch are told apart by ``attributes``, so reruns agree."""
+    return Window.partitionBy("id").orderBy("fetched_at", "fetch_batch", *attributes)
 
 
 def build_history(records: DataFrame) -> DataFrame:
@@ -130,9 +131,9 @@ def build_history(records: DataFrame) -> DataFrame:
         "fetch_batch",
     )
     attrs = F.struct("name", "type", "rarity", "subtype", "skin", "chat", "flags")
-    rows = rows.withColumn("_attrs", attrs).withColumn("_prev", F.lag("_attrs").over(_record_order()))
+    rows = rows.withColumn("_attrs", attrs).withColumn("_prev", F.lag("_attrs").over(_record_order("_attrs")))
     starts = rows.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_attrs")))
-    by_version = Window.partitionBy("id").orderBy("fetched_at", "fetch_batch")
+    by_version = _record_order("_attrs")
     versions = starts.select(
         "id",
         F.row_number().over(by_version).cast("int").alias("version"),
@@ -167,9 +168,10 @@ def build_changes(records: DataFrame) -> DataFrame:
         F.col("default_skin").cast("string").alias("default_skin"),
         F.to_json("flags").alias("flags"),
     )
+    order = _record_order(*WATCHED_ATTRIBUTES)
     for a in WATCHED_ATTRIBUTES:
-        rows = rows.withColumn(f"_old_{a}", F.lag(a).over(_record_order()))
-    rows = rows.withColumn("_first", F.row_number().over(_record_order()) == 1)
+        rows = rows.withColumn(f"_old_{a}", F.lag(a).over(order))
+    rows = rows.withColumn("_first", F.row_number().over(order) == 1)
     diffs = F.array(
         *[
             F.struct(F.lit(a).alias("attribute"), F.col(f"_old_{a}").alias("old_value"), F.col(a).alias("new_value"))

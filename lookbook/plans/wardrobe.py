@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from lookbook.functions.columns import EQUIPMENT_TYPES, MINI_TYPE, parse_id_array
 from lookbook.operators.relational import best_per_group, broadcast_if_small, exclude_keys, pair_with
 from lookbook.plans.catalog import catalogue
-from lookbook.sources.storage import materialize
+from lookbook.sources.snapshots import publish_snapshot, read_current
+from lookbook.sources.storage import fresh_dir, materialize
 from lookbook.sources.tables import read_raw
 
 SKINS = "skins"
 MINIS = "minis"
+# Stored account tables and the name of their id column.
+ACCOUNT_TABLES = {"unlocked": "skinid", "minis": "miniid", "buys": "itemid"}
+STORED_ACCOUNTS = "account_id long, id long, relation string"
 
 
 def parsed_listings(listings: DataFrame) -> DataFrame:
@@ -152,6 +156,32 @@ def load_open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordered_items(read_raw(spark, base_dir, "buy_orders"))
 
 
+def store_wardrobe(spark: SparkSession, base_dir: str, root: str) -> str:
+    """Write the unlocked, minis and buys tables of all accounts as one new snapshot under ``root``; return its path.
+
+    The tables are partitions of one snapshot, so readers see all three new ones or all three old ones.
+    """
+    loads = {"unlocked": load_account_skins, "minis": load_account_minis, "buys": load_open_orders}
+    parts = [
+        load(spark, base_dir).select("account_id", F.col(ACCOUNT_TABLES[name]).alias("id"), F.lit(name).alias("relation"))
+        for name, load in loads.items()
+    ]
+    return publish_snapshot(parts[0].unionByName(parts[1]).unionByName(parts[2]), root, ["relation"])
+
+
+def read_account_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current unlocked, minis or buys table: account_id and the table's own id column."""
+    stored = read_current(spark, root, STORED_ACCOUNTS).where(F.col("relation") == name)
+    return stored.select("account_id", F.col("id").alias(ACCOUNT_TABLES[name]))
+
+
+def load_wardrobe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all accounts into a new store and return the rows of its three tables."""
+    root = fresh_dir(spark, "wardrobe")
+    store_wardrobe(spark, base_dir, root)
+    return read_current(spark, root, STORED_ACCOUNTS).select("relation", "account_id", "id")
+
+
 def unlock_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account, catalogue items that unlock something it still misses."""
     return find_candidates(Wardrobes(spark, base_dir))

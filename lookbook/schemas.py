@@ -122,8 +122,9 @@ ITEMS = _struct(
 PRICES = _struct(("id", LongType()), ("buy", LongType()), ("sell", LongType()))
 
 # Response table written by the batched lookup.
-LOOKUP_RESPONSES = _struct(
-    ("batch", IntegerType()),
+LOOKUP_ANSWERS = _struct(
+    ("batch_id", LongType()),
     ("status", IntegerType()),
+    ("ids", StringType()),
     ("body", StringType()),
 )

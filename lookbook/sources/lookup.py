@@ -1,11 +1,11 @@
 """Batched lookups against an outside service, run on the executors.
 
 Each row of the batch table is one request: a batch number and its key
-list. The caller's ``fetch(keys: str) -> (status, body)`` runs inside the
-Python workers, so lookups proceed in parallel across tasks; the number of
-partitions bounds the concurrency against the service. ``fetch`` must be
-idempotent, because task retries and repeated actions can call it again,
-and its responses should be stored before use.
+list. The caller's ``fetch(batch: int, keys: str) -> (status, body)`` runs
+inside the Python workers, so lookups proceed in parallel across tasks; the
+number of partitions bounds the concurrency against the service. ``fetch``
+must be idempotent, because task retries and repeated actions can call it
+again, and its responses should be stored before use.
 """
 
 from __future__ import annotations
@@ -14,25 +14,30 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lookbook.schemas import LOOKUP_RESPONSES
+from lookbook.schemas import LOOKUP_ANSWERS
 
 
 def batched_lookup(
     batches: DataFrame,
-    fetch: Callable[[str], tuple[int, str]],
+    fetch: Callable[[int, str], tuple[int, str]],
     concurrency: int = 8,
     keys_col: str = "ids",
 ) -> DataFrame:
-    """Call ``fetch`` once per batch and return ``(batch, status, body)``."""
+    """Call ``fetch`` once per batch and return the answers in the shape of landed lookup responses.
+
+    A failed request is an answer too: it keeps its row, with the status that it got.
+    """
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             statuses, bodies = [], []
-            for keys in part[keys_col]:
-                status, body = fetch(keys)
+            for batch, keys in zip(part["batch"], part[keys_col], strict=True):
+                status, body = fetch(int(batch), keys)
                 statuses.append(int(status))
                 bodies.append(body)
-            yield pd.DataFrame({"batch": part["batch"].astype("int32"), "status": statuses, "body": bodies})
+            yield pd.DataFrame({"batch_id": part["batch"], "status": statuses, "ids": part[keys_col], "body": bodies})
 
-    return batches.select("batch", keys_col).repartition(concurrency, "batch").mapInPandas(run, LOOKUP_RESPONSES)
+    answers = batches.select("batch", keys_col).repartition(concurrency, "batch").mapInPandas(run, LOOKUP_ANSWERS)
+    return answers.select("batch_id", F.current_timestamp().alias("requested_at"), "status", "ids", "body")

@@ -9,15 +9,14 @@ and readers take the stripes of one file in parallel.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +28,7 @@ END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 # Text encoded at a time, and distinct words whose ids a worker remembers.
 SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
@@ -37,7 +36,6 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-WORD = re.compile(r"[^ \t-\r]+")
 
 
 class _Encoder:
@@ -48,17 +46,17 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[list[str]], end: bytes) -> list[bytes]:
-        """Ids of each text, given as its words, as little-endian 32-bit integers."""
-        new = list(set(chain.from_iterable(texts)) - self.known.keys())
+    def encode(self, words: list[str]) -> pa.Array:
+        """A list of ids for each of these distinct words."""
+        new = [word for word in words if word not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             ids = found.ids
             self.known[word] = struct.pack(f"<{len(ids)}i", *ids)
-        out = [b"".join([*map(self.known.__getitem__, words), end]) for words in texts]
+        ids = [self.known[word] for word in words]
         if len(self.known) > KNOWN_WORDS:
             for word in new:
                 del self.known[word]
-        return out
+        return lists(np.frombuffer(b"".join(ids), "<i4"), np.cumsum([len(x) // 4 for x in ids]))
 
 
 @lru_cache(maxsize=1)
@@ -67,13 +65,15 @@ def _encoder(tokenizer_json: str) -> _Encoder:
     return _Encoder(tokenizer_json)
 
 
-def _encode_batches(tokenizer_json: str, end_id: int):
+def _encode_batches(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_json), struct.pack("<i", end_id)
+        encoder = _encoder(tokenizer_json)
         for part in sliced(batches, "text", SLICE_BYTES):
-            found = encoder.encode([WORD.findall(text or "") for text in part.column("text").to_pylist()], end)
-            ends = np.cumsum([len(ids) // 4 for ids in found])
-            yield with_columns(part, "text", ids=lists(np.frombuffer(b"".join(found), "<i4"), ends))
+            words = pc.ascii_split_whitespace(pc.fill_null(part.column("text"), ""))
+            coded = words.flatten().dictionary_encode()
+            ids = encoder.encode(coded.dictionary.to_pylist()).take(coded.indices)
+            # The ids of a text reach from those of its first word to those of its last.
+            yield with_columns(part, "text", ids=pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values))
 
     return run
 
@@ -93,8 +93,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID)
     order = ["doc_id", "_tie"]
     placed = docs.select("doc_id", "text", F.xxhash64("text").alias("_tie")).repartitionByRange(*order)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-    encoded = placed.sortWithinPartitions(*order).drop("_tie").mapInArrow(_encode_batches(tokenizer_json, end_id), schema)
-    return encoded.select("doc_id", F.monotonically_increasing_id().alias("record"), "ids")
+    encoded = placed.sortWithinPartitions(*order).drop("_tie").mapInArrow(_encode_batches(tokenizer_json), schema)
+    ids = F.concat("ids", F.array(F.lit(end_id))).alias("ids")
+    return encoded.select("doc_id", F.monotonically_increasing_id().alias("record"), ids)
 
 
 def write_token_files(encoded: DataFrame, path: str) -> None:

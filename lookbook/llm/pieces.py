@@ -41,11 +41,15 @@ KNOWN_WORDS = 500_000
 # An unknown character costs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 NEVER = -np.inf
+NO_BEGINNING = ()
 
 
 class Vocabulary(NamedTuple):
     name: str
+    # Id and log probability of each piece.
     scores: dict[str, tuple[int, float]]
+    # The same for every beginning of a piece; those that are no pieces themselves have None.
+    beginnings: dict[str, tuple[int, float] | None]
     byte_ids: list[int]
     texts: list[bytes]
     longest: int
@@ -70,7 +74,10 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
     pieces = {model.id_to_piece(i): (i, float(s)) for i, s in zip(plain, scores, strict=True)}
-    return Vocabulary(model_file, pieces, byte_ids, texts, max(map(len, pieces)), float(scores.min()) - UNKNOWN_PENALTY)
+    longest = max(map(len, pieces))
+    beginnings = {piece[:n]: None for piece in pieces for n in range(1, len(piece))}
+    unknown = float(scores.min()) - UNKNOWN_PENALTY
+    return Vocabulary(model_file, pieces, beginnings | pieces, byte_ids, texts, longest, unknown)
 
 
 def normalised(text: str | None) -> str:
@@ -80,7 +87,7 @@ def normalised(text: str | None) -> str:
 
 def best_scores(text: str, vocabulary: Vocabulary, entry: int = 0, last_start: int | None = None) -> tuple[list, list]:
     """For each end, the best score of ``text[entry:end]`` and where its last piece starts; none starts at ``last_start`` or later."""
-    n, scores = len(text), vocabulary.scores
+    n, scores = len(text), vocabulary.beginnings
     best, back = [NEVER] * (n + 1), [-1] * (n + 1)
     best[entry] = 0.0
     for start in range(entry, n if last_start is None else min(last_start, n)):
@@ -92,7 +99,9 @@ def best_scores(text: str, vocabulary: Vocabulary, entry: int = 0, last_start: i
         if value > best[start + 1]:
             best[start + 1], back[start + 1] = value, start
         for end in range(start + 2, min(start + vocabulary.longest, n) + 1):
-            piece = scores.get(text[start:end])
+            piece = scores.get(text[start:end], NO_BEGINNING)
+            if piece is NO_BEGINNING:
+                break
             if piece and so_far + piece[1] > best[end]:
                 best[end], back[end] = so_far + piece[1], start
     return best, back

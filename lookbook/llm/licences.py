@@ -18,10 +18,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A sentence needs one of these strings to be looked at.
+# A normalised sentence needs one of these strings to be looked at. Each pattern below holds at least one.
 LICENCE_WORDS = [
     "licen", "copyright", "warrant", "rights reserved", "redistribut", "permission is hereby", "public domain",
     "creative commons", "apache.org", "gnu.org", "liable", "endorse or promote", "permission to use", "any later version",
+    "cc by", "cc-by", "cc0", "attribution-", "provided as is", "©", "c 19", "c 20",
 ]
 VERSION = r"(?:version |v)?"
 
@@ -62,7 +63,7 @@ SENTENCES = [
     ("warranty", r"\bprovided (?:by the copyright holders and contributors )?as is\b|\bwithout (?:any )?warrant\w+\b"),
     ("liability", r"\bin no event shall\b.*\bliable\b"),
     ("all-rights", r"\ball rights reserved\b"),
-    ("copyright", r"^(?:copyright|c |©)"),
+    ("copyright", r"^(?:copyright|c (?:19|20)\d\d\b|©)"),
 ]
 UNKNOWN = "unknown"
 
@@ -106,16 +107,16 @@ def _sentence_name(sentence: Column) -> Column:
     return F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES], F.lit(UNKNOWN))
 
 
-def _mentions_licence(text: Column) -> Column:
-    return reduce(or_, [text.contains(word) for word in LICENCE_WORDS])
+def _mentions_licence(normalised: Column) -> Column:
+    return reduce(or_, [normalised.contains(word) for word in LICENCE_WORDS])
 
 
 def licence_sentences(text: Column) -> Column:
     """Names of the licence sentences of ``text`` in order; sentences without licence words are left out."""
-    sentences = F.split(F.regexp_replace(text, COMMENT_MARKS, ""), SENTENCE_BREAK)
-    relevant = F.filter(sentences, lambda s: _mentions_licence(F.lower(s)))
-    named = F.transform(F.transform(relevant, _normalised), _sentence_name)
-    return F.when(_mentions_licence(F.lower(text)), named).otherwise(F.array().cast("array<string>"))
+    bare = F.regexp_replace(text, COMMENT_MARKS, "")
+    relevant = F.filter(F.transform(F.split(bare, SENTENCE_BREAK), _normalised), _mentions_licence)
+    named = F.transform(relevant, _sentence_name)
+    return F.when(_mentions_licence(_normalised(bare)), named).otherwise(F.array().cast("array<string>"))
 
 
 def match_rules(names: Column) -> Column:

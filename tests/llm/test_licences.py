@@ -29,6 +29,10 @@ CASES = {
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC"],
     "Copyright 2019 Someone. All rights reserved.": ["All-Rights-Reserved"],
     "no ending\n\nLicensed under CC BY 4.0. Released under the MIT License.": ["MIT", "CC-BY"],
+    "This text is CC BY-SA 4.0.": ["CC-BY-SA"],
+    "Data: CC0": ["CC0-1.0"],
+    "Some words. All rights\nreserved. More words.": ["All-Rights-Reserved"],
+    BSD + ENDORSE.replace("endorse or promote", "endorse or\n * promote"): ["BSD-3-Clause"],
     "The driver lost the licence after the race.": [],
     "Plain words, nothing else.": [],
     "": [],

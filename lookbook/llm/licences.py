@@ -1,8 +1,8 @@
 """Licence recognition by sentences and ordered rules.
 
 Texts seldom quote a licence as one block: headers are wrapped, commented
-and mixed with other lines. So each sentence is normalised and mapped to a
-known licence sentence, and the sequence of those names is matched against
+and mixed with other lines. So each sentence is normalised and mapped to the
+known licence sentences in it, and the sequence of those names is matched against
 rules in order. A rule consumes the names it matches, so a specific licence
 (three BSD clauses) is found before a general one (two of them).
 
@@ -25,9 +25,13 @@ LICENCE_WORDS = [
     "cc by", "cc-by", "cc0", "attribution-", "provided as is", "©", "c 19", "c 20",
 ]
 VERSION = r"(?:version |v)?"
+# Words between two parts of one statement, without another licence or version among them.
+SAME = r"(?:(?!general public license|version \d)[^|])*?"
 
 # Name and pattern of each known sentence, most specific first. Patterns see
 # lower-case words with single blanks and without punctuation other than . - and ©
+# What a pattern has matched is replaced by its mark, which has a bar at either end,
+# so a general pattern finds only what no specific one has taken.
 SENTENCES = [
     ("spdx-mit", r"spdx-license-identifier mit\b"),
     ("spdx-apache-2.0", r"spdx-license-identifier apache-2\.0\b"),
@@ -42,26 +46,26 @@ SENTENCES = [
     ("cc-by-nd", r"\b(?:cc[ -]by-nd|attribution-noderiv\w*)\b"),
     ("cc-by", r"\b(?:cc[ -]by|creative commons attribution)\b"),
     ("cc0", r"\b(?:cc0|dedicated to the public domain|released into the public domain)\b"),
-    ("gpl-or-later", r"^or at your option any later version\b"),
+    ("apache-2.0", rf"\bapache license {VERSION}2\.0\b|apache\.org licenses license-2\.0"),
+    ("mpl-2.0", rf"\bmozilla public license {VERSION}2\.0\b"),
+    ("mit-name", r"\bmit license\b"),
     ("agpl-3", rf"\baffero general public license(?: as published by the free software foundation)?(?: {VERSION}3| either {VERSION}3)?"),
     ("lgpl", r"\b(?:lesser|library) general public license\b"),
-    ("gpl-3-later", rf"\bgeneral public license\b.*{VERSION}3\b.*\bany later version\b"),
-    ("gpl-2-later", rf"\bgeneral public license\b.*{VERSION}2\b.*\bany later version\b"),
+    ("gpl-3-later", rf"\bgeneral public license\b{SAME}\b{VERSION}3\b{SAME}\bany later version\b"),
+    ("gpl-2-later", rf"\bgeneral public license\b{SAME}\b{VERSION}2\b{SAME}\bany later version\b"),
     ("gpl-3", rf"\bgeneral public license(?: as published by the free software foundation)?(?: either)? {VERSION}3\b"),
     ("gpl-2", rf"\bgeneral public license(?: as published by the free software foundation)?(?: either)? {VERSION}2\b"),
     ("gpl-any", r"\bgeneral public license\b"),
-    ("apache-2.0", rf"\bapache license {VERSION}2\.0\b|apache\.org licenses license-2\.0"),
-    ("mpl-2.0", rf"\bmozilla public license {VERSION}2\.0\b"),
-    ("mit-name", r"\bmit license\b"),
-    ("mit-grant", r"^permission is hereby granted free of charge to any person obtaining a copy of this software\b"),
+    ("gpl-or-later", r"\bor at your option any later version\b"),
+    ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software\b"),
     ("mit-notice", r"\bcopyright notice and this permission notice shall be included in all copies\b"),
-    ("isc-grant", r"^permission to use copy modify and or distribute this software for any purpose\b"),
-    ("bsd-grant", r"^redistribution and use in source and binary forms with or without modification are permitted\b"),
+    ("isc-grant", r"\bpermission to use copy modify and or distribute this software for any purpose\b"),
+    ("bsd-grant", r"\bredistribution and use in source and binary forms with or without modification are permitted\b"),
     ("bsd-source", r"\bredistributions of source code must retain the above copyright notice\b"),
     ("bsd-binary", r"\bredistributions in binary form must reproduce the above copyright notice\b"),
     ("bsd-endorse", r"\bmay be used to endorse or promote products derived from\b"),
     ("warranty", r"\bprovided (?:by the copyright holders and contributors )?as is\b|\bwithout (?:any )?warrant\w+\b"),
-    ("liability", r"\bin no event shall\b.*\bliable\b"),
+    ("liability", r"\bin no event shall\b[^|]*?\bliable\b"),
     ("all-rights", r"\ball rights reserved\b"),
     ("copyright", r"^(?:copyright|c (?:19|20)\d\d\b|©)"),
 ]
@@ -92,9 +96,11 @@ RULES = [
     ("All-Rights-Reserved", r"(?: copyright)* all-rights(?= )"),
 ]
 
-# Sentences end at closing punctuation before white space and at blank lines.
+# Sentences end at closing punctuation before white space, at blank lines and before list items.
 # A line that starts anew in upper case after a full stop is covered by the first case.
-SENTENCE_BREAK = r"(?<=[.!?;])\s+|\n\s*\n"
+SENTENCE_BREAK = r"(?<=[.!?;])\s+|\n\s*\n|\n(?=[ \t]*[*+•-][ \t]+\p{Lu})|(?<=:)\s*\n(?=[ \t]*(?:[*+•-]|\(?\w{1,3}[.)])[ \t])"
+# A starred line below one that is no comment begins a list; other starred lines continue a comment.
+LIST_START = r"(?m)^([ \t]*[^\s*/#;%-][^\n]*)\n(?=[ \t]*\*[ \t]+\p{Lu}|(?<=:\n)[ \t]*\*[ \t])"
 COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|%+)+"
 
 
@@ -103,8 +109,14 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"\.(?= |$)", ""))
 
 
-def _sentence_name(sentence: Column) -> Column:
-    return F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES], F.lit(UNKNOWN))
+def _sentence_names(sentence: Column) -> Column:
+    """Names of all known sentences in ``sentence``, in order of place."""
+    for number, (_, pattern) in enumerate(SENTENCES, 1):
+        sentence = F.regexp_replace(sentence, pattern, f"|{number}|")
+    names = F.array(*[F.lit(name) for name, _ in SENTENCES])
+    marks = F.array_distinct(F.regexp_extract_all(sentence, F.lit(r"\|(\d+)\|"), F.lit(1)))
+    found = F.transform(marks, lambda mark: F.element_at(names, mark.cast("int")))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(UNKNOWN)))
 
 
 def _mentions_licence(normalised: Column) -> Column:
@@ -113,9 +125,9 @@ def _mentions_licence(normalised: Column) -> Column:
 
 def licence_sentences(text: Column) -> Column:
     """Names of the licence sentences of ``text`` in order; sentences without licence words are left out."""
-    bare = F.regexp_replace(text, COMMENT_MARKS, "")
+    bare = F.regexp_replace(F.regexp_replace(text, LIST_START, "$1\n\n"), COMMENT_MARKS, "")
     relevant = F.filter(F.transform(F.split(bare, SENTENCE_BREAK), _normalised), _mentions_licence)
-    named = F.transform(relevant, _sentence_name)
+    named = F.flatten(F.transform(relevant, _sentence_names))
     return F.when(_mentions_licence(_normalised(bare)), named).otherwise(F.array().cast("array<string>"))
 
 

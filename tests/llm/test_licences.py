@@ -16,6 +16,11 @@ BSD = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met.
 Redistributions of source code must retain the above copyright notice.
 Redistributions in binary form must reproduce the above copyright notice."""
+LISTED = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+* Redistributions of source code must retain the above copyright
+  notice and this list
+* Redistributions in binary form must reproduce the above copyright notice"""
 ENDORSE = "\nThe name of the author may not be used; it may be used to endorse or promote products derived from this."
 
 CASES = {
@@ -33,6 +38,13 @@ CASES = {
     "Data: CC0": ["CC0-1.0"],
     "Some words. All rights\nreserved. More words.": ["All-Rights-Reserved"],
     BSD + ENDORSE.replace("endorse or promote", "endorse or\n * promote"): ["BSD-3-Clause"],
+    "Licensed under the MIT License or the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+    "Under the GNU General Public License version 2, or the GNU General Public License version 3 or any later version.": [
+        "GPL-3.0-or-later", "GPL-2.0",
+    ],
+    "Under the GNU Lesser General Public License or CC BY-SA 4.0": ["LGPL", "CC-BY-SA"],
+    LISTED: ["BSD-2-Clause"],
+    LISTED + "\n* Neither name may be used to endorse or promote products derived from this": ["BSD-3-Clause"],
     "The driver lost the licence after the race.": [],
     "Plain words, nothing else.": [],
     "": [],

@@ -42,8 +42,7 @@ CLASSES = END_CLASS + 1
 FILLER = CLASSES
 STRETCH = 64
 STRETCHES_AT_ONCE = 4096
-# The first passes run on about this many documents to find a good start; the last ones on all.
-START_DOCUMENTS, START_PASSES, PASSES = 2_000, 12, 2
+PASSES = 14
 # Every state emits every class as if seen this often in addition, in proportion to its frequency.
 PRIOR = 50.0
 
@@ -179,24 +178,76 @@ def _emissions(model: Model) -> np.ndarray:
     return np.vstack((model.emits.T, np.ones(len(model.start))))
 
 
+def _products(classes: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Each stretch as one matrix from the state before it to its last state, and the log10 of what was divided out."""
+    states, emissions = len(model.start), _emissions(model)
+    products, logs = np.empty((len(classes), states, states)), np.zeros(len(classes))
+    for a in range(0, len(classes), STRETCHES_AT_ONCE):
+        part = slice(a, a + STRETCHES_AT_ONCE)
+        seen = emissions[classes[part].T]
+        product = np.where(first[part, None, None], np.eye(states), model.moves) * seen[0][:, None, :]
+        for t in range(1, STRETCH):
+            product = (product.reshape(-1, states) @ model.moves).reshape(product.shape) * seen[t][:, None, :]
+            if t % 16 == 15:
+                size = product.max(axis=(1, 2))
+                product /= size[:, None, None]
+                logs[part] += np.log10(size)
+        products[part] = product
+    return products, logs
+
+
+def _surroundings(classes: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch, the state before it given all earlier words, and how well each last state fits all later words."""
+    products, _ = _products(classes, first, model)
+    start_row = np.flatnonzero(first)
+    rows = np.diff(start_row, append=len(classes))
+    before, after = np.tile(model.start, (len(classes), 1)), np.ones((len(classes), len(model.start)))
+    longest_first = start_row[np.argsort(-rows, kind="stable")]
+    # How many documents have more than k stretches.
+    longer = [np.count_nonzero(rows > k) for k in range(rows.max(initial=0))]
+    for k in range(1, len(longer)):
+        at = longest_first[: longer[k]] + k
+        moved = np.einsum("ds,dst->dt", before[at - 1], products[at - 1])
+        before[at] = moved / moved.sum(axis=1, keepdims=True)
+    for k in range(len(longer) - 1, 0, -1):
+        at = longest_first[: longer[k]] + k
+        fit = np.einsum("dst,dt->ds", products[at], after[at])
+        after[at - 1] = fit / fit.max(axis=1, keepdims=True)
+    return before, after
+
+
 def expected_counts(classes: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, ...]:
-    """Expected starts, moves and emissions of stretches; ``first`` marks those that begin a document."""
+    """Expected starts, moves and emissions of whole documents; ``first`` marks the stretches that begin one."""
+    around = _surroundings(classes, first, model)
+    totals = [np.zeros_like(model.start), np.zeros_like(model.moves), np.zeros_like(model.emits)]
+    for a in range(0, len(classes), STRETCHES_AT_ONCE):
+        part = slice(a, a + STRETCHES_AT_ONCE)
+        for total, more in zip(totals, _stretch_counts(classes[part], first[part], *[x[part] for x in around], model), strict=True):
+            total += more
+    return tuple(totals)
+
+
+def _stretch_counts(
+    classes: np.ndarray, first: np.ndarray, before: np.ndarray, after: np.ndarray, model: Model
+) -> tuple[np.ndarray, ...]:
     n, states = len(classes), len(model.start)
     seen = _emissions(model)[classes.T]
     ahead, behind = np.empty((STRETCH, n, states)), np.empty((STRETCH, n, states))
     scale = np.empty((STRETCH, n, 1))
-    state = np.where(first[:, None], model.start, model.share)
+    state = np.where(first[:, None], model.start, before @ model.moves)
     for t in range(STRETCH):
         state = (state if t == 0 else state @ model.moves) * seen[t]
         scale[t] = state.sum(axis=1, keepdims=True)
         ahead[t] = state = state / scale[t]
     moves = np.zeros((states, states))
-    behind[-1] = 1.0
+    behind[-1] = after / (ahead[-1] * after).sum(axis=1, keepdims=True)
     for t in range(STRETCH - 1, 0, -1):
         later = behind[t] * seen[t] / scale[t]
         real = classes[:, t] != FILLER
         moves += ahead[t - 1][real].T @ later[real]
         behind[t - 1] = later @ model.moves.T
+    # From the last word of the stretch before to the first of this one.
+    moves += before[~first].T @ (behind[0] * seen[0] / scale[0])[~first]
     weights = ahead * behind
     flat = classes.T.ravel()
     emits = [np.bincount(flat, weights[:, :, s].ravel(), CLASSES + 1)[:CLASSES] for s in range(states)]
@@ -210,10 +261,8 @@ def _expected_batches(model: Model):
             classes, rows = _stretches(batch)
             first = np.zeros(len(classes), bool)
             first[np.cumsum(rows) - rows] = True
-            for a in range(0, len(classes), STRETCHES_AT_ONCE):
-                part = slice(a, a + STRETCHES_AT_ONCE)
-                for total, more in zip(totals, expected_counts(classes[part], first[part], model), strict=True):
-                    total += more
+            for total, more in zip(totals, expected_counts(classes, first, model), strict=True):
+                total += more
         flat = np.concatenate([total.ravel() for total in totals])
         yield pa.RecordBatch.from_pydict({"place": np.arange(len(flat), dtype=np.int32), "expected": flat})
 
@@ -241,17 +290,13 @@ def baum_welch(sequences: DataFrame, model: Model) -> Model:
     )
 
 
-def train(sequences: DataFrame, documents: int) -> Model:
-    """Find a start on some training documents, then learn from all of them."""
+def train(sequences: DataFrame) -> Model:
+    """Learn from all training documents in every pass."""
     rng = np.random.default_rng(5)
     emits = rng.uniform(0.5, 1.5, (STATES, CLASSES))
     even = np.full(STATES, 1 / STATES)
     moves = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
     model = Model(even, even, moves, emits / emits.sum(axis=1, keepdims=True))
-    share = max(documents // START_DOCUMENTS, 1)
-    some = materialize(sequences.where(F.pmod(F.xxhash64("classes"), F.lit(share)) == 0), "sequences")
-    for _ in range(START_PASSES):
-        model = baum_welch(some, model)
     for _ in range(PASSES):
         model = baum_welch(sequences, model)
     return model
@@ -259,22 +304,10 @@ def train(sequences: DataFrame, documents: int) -> Model:
 
 def log_likelihoods(classes: np.ndarray, rows: np.ndarray, model: Model) -> np.ndarray:
     """Exact log10 likelihood of each document, by the scaled forward recursion."""
-    states, emissions = len(model.start), _emissions(model)
     start_row = np.cumsum(rows) - rows
     first = np.zeros(len(classes), bool)
     first[start_row] = True
-    products, logs = np.empty((len(classes), states, states)), np.zeros(len(classes))
-    for a in range(0, len(classes), STRETCHES_AT_ONCE):
-        part = slice(a, a + STRETCHES_AT_ONCE)
-        seen = emissions[classes[part].T]
-        product = np.where(first[part, None, None], np.eye(states), model.moves) * seen[0][:, None, :]
-        for t in range(1, STRETCH):
-            product = (product.reshape(-1, states) @ model.moves).reshape(product.shape) * seen[t][:, None, :]
-            if t % 16 == 15:
-                size = product.max(axis=(1, 2))
-                product /= size[:, None, None]
-                logs[part] += np.log10(size)
-        products[part] = product
+    products, logs = _products(classes, first, model)
     out = np.add.reduceat(logs, start_row) if len(rows) else np.zeros(0)
     state = np.tile(model.start, (len(rows), 1))
     longest_first = np.argsort(-rows, kind="stable")
@@ -328,7 +361,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     )
     layout = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, inside double, classes binary"
     sequences = materialize(known.mapInArrow(_sequence_batches(total), layout), "sequences")
-    model = train(sequences.where("not held_out"), total.documents)
+    model = train(sequences.where("not held_out"))
     layout = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return sequences.mapInArrow(_score_batches(model, total.tokens), layout)
 

@@ -57,6 +57,35 @@ def test_long_documents_are_exact():
         assert np.isclose(found, log + math.log10(state.sum()))
 
 
+def test_expected_counts_link_the_stretches_of_a_document():
+    model, rng = small_model(), np.random.default_rng(3)
+    documents = [rng.integers(0, 50, n) for n in (150, 1, 64, 65)]
+    first = np.concatenate([np.arange(len(filled(d))) == 0 for d in documents])
+    start, moves, emits = M.expected_counts(np.vstack([filled(d) for d in documents]), first, model)
+    expected = np.zeros((2, 2))
+    for d in documents:
+        ahead, behind = [model.start * model.emits[:, d[0]]], [np.ones(2)]
+        for c in d[1:]:
+            ahead.append(ahead[-1] @ model.moves * model.emits[:, c])
+            ahead[-1] /= ahead[-1].sum()
+        for c in d[:0:-1]:
+            behind.insert(0, model.moves @ (model.emits[:, c] * behind[0]))
+            behind[0] /= behind[0].sum()
+        for t in range(1, len(d)):
+            both = ahead[t - 1][:, None] * model.moves * model.emits[:, d[t]] * behind[t]
+            expected += both / both.sum()
+    assert np.allclose(moves, expected)
+    assert np.isclose(start.sum(), 4) and np.isclose(emits.sum(), 280)
+
+
+def test_every_pass_reads_all_documents(spark, monkeypatch):
+    texts = spark.range(5000).selectExpr("id AS doc_id", "concat('word ', id) AS text", "false AS held_out")
+    read = []
+    monkeypatch.setattr(M, "baum_welch", lambda sequences, model: read.append(sequences.count()) or model)
+    M.score_documents(texts)
+    assert set(read) == {5000}
+
+
 def test_documents_beat_word_frequencies(spark, data_dir):
     source = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "never seen words"), (None, "x")], "doc_id long, text string")

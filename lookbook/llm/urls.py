@@ -4,7 +4,8 @@ Rules allow or block a host, its subdomains and everything under a path.
 Pages without a rule of their own follow their aliases. Addresses are linked by
 redirects, by canonical links in pages, and by the redirects that sites usually
 have: from ``www.`` and ``m.`` hosts, closing slashes and ``.html`` to the plain
-address. Linked addresses form connected components, and the rules met anywhere in a
+address. Many sites tell pages apart by the query string, so it is part of an
+address; only parameters that track visitors make no difference. Linked addresses form connected components, and the rules met anywhere in a
 component decide for all its members. An explicit allow outweighs a block.
 """
 
@@ -26,6 +27,8 @@ RULES = [
     (BLOCK, "net/fr/"),
 ]
 
+# Query parameters that record where a visitor came from.
+TRACKING = r"^(?:utm_\w+|gclid|gclsrc|dclid|gbraid|wbraid|fbclid|msclkid|yclid|twclid|igshid|mc_[ce]id|_ga|_gl)(?:=|$)"
 AFTER_SCHEME = r"(?s)^.*?://(.*)$"
 CANONICAL_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
@@ -52,16 +55,24 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.coalesce(*fits)
 
 
-def page_address(host: Column, path: Column) -> Column:
-    """Host and path as one name; null without a host."""
-    return F.when(host != "", F.concat(host, path))
+def query_string(url: Column) -> Column:
+    """The query of an absolute URL with its question mark, or an empty string."""
+    rest = F.coalesce(F.regexp_extract(url, AFTER_SCHEME, 1), F.lit(""))
+    return F.regexp_extract(rest, r"^[^?#]*(\?[^#]+)", 1)
+
+
+def page_address(host: Column, path: Column, query: Column) -> Column:
+    """Host, path and query as one name; null without a host."""
+    return F.when(host != "", F.concat(host, path, query))
 
 
-def plain_address(host: Column, path: Column) -> Column:
-    """The address to which sites usually redirect this one; null without a host."""
+def plain_address(host: Column, path: Column, query: Column) -> Column:
+    """The address to which sites usually redirect this one, without tracking parameters; null without a host."""
     site = F.regexp_replace(host, r"^(?:www|m)\.", "")
     page = F.regexp_replace(path, r"(?:/index)?(?:\.html?)?/*$", "")
-    return F.when(host != "", F.concat(site, page))
+    telling = F.filter(F.split(F.substr(query, F.lit(2)), "&"), lambda p: (p != "") & ~p.rlike(TRACKING))
+    kept = F.when(F.size(telling) > 0, F.concat(F.lit("?"), F.array_join(telling, "&"))).otherwise("")
+    return F.when(host != "", F.concat(site, page, F.when(query == "", "").otherwise(kept)))
 
 
 def link_target(host: Column, path: Column, link: Column) -> Column:
@@ -73,6 +84,7 @@ def link_target(host: Column, path: Column, link: Column) -> Column:
         .when(link.contains("://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
         .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path, link))
         .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
     )
 
@@ -86,14 +98,16 @@ def alias_links(pages: DataFrame) -> DataFrame:
     # Most pages have neither tag; a plain text search finds that out cheaply.
     tagged = pages.where(F.lower("html").contains("canonical") | F.lower("html").contains("refresh"))
     links = tagged.select("host", "path", "address", F.explode(F.array(*tags)).alias("link"))
+    # In HTML, the sign between query parameters is written as an entity.
+    links = links.withColumn("link", F.replace("link", F.lit("&amp;"), F.lit("&")))
     target = links.select("address", link_target(F.col("host"), F.col("path"), F.col("link")).alias("target"))
     return _with_plain_addresses(target, "address", "target")
 
 
 def _with_plain_addresses(links: DataFrame, address: str, target: str) -> DataFrame:
     """Edges from ``address`` to the URL ``target``, and from that one to its plain address."""
-    host, path = host_and_path(F.col(target))
-    ends = links.select(F.col(address).alias("a"), page_address(host, path).alias("b"), plain_address(host, path).alias("c"))
+    parts = *host_and_path(F.col(target)), query_string(F.col(target))
+    ends = links.select(F.col(address).alias("a"), page_address(*parts).alias("b"), plain_address(*parts).alias("c"))
     return ends.select("a", "b").union(ends.select("b", "c"))
 
 
@@ -108,20 +122,21 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], redirects: DataFr
     """
     added = ["host", "path", "rule", "verdict", "alias_of"]
     host, path = host_and_path(F.col("url"))
-    placed = pages.drop(*added).withColumns({"host": host, "path": path})
+    placed = pages.drop(*added).withColumns({"host": host, "path": path, "_query": query_string(F.col("url"))})
+    parts = F.col("host"), F.col("path"), F.col("_query")
     placed = placed.withColumns(
         {
-            "address": page_address(F.col("host"), F.col("path")),
+            "address": page_address(*parts),
             "_own": matching_rule(F.col("host"), F.col("path"), rules),
         }
     )
-    usual = placed.select(F.col("address").alias("a"), plain_address(F.col("host"), F.col("path")).alias("b"))
+    usual = placed.select(F.col("address").alias("a"), plain_address(*parts).alias("b"))
     links = alias_links(placed).union(usual.where("a <> b"))
     if redirects is not None:
-        start = page_address(*host_and_path(F.col("from_url")))
+        start = page_address(*host_and_path(F.col("from_url")), query_string(F.col("from_url")))
         links = links.union(_with_plain_addresses(redirects.withColumn("_from", start), "_from", "to_url"))
     # Every linked address counts, whether or not it was crawled.
-    split = F.regexp_extract("node", "^([^/]*)", 1), F.regexp_extract("node", "^[^/]*(.*)$", 1)
+    split = F.regexp_extract("node", "^([^/?]*)", 1), F.regexp_extract("node", "^[^/?]*([^?]*)", 1)
     linked = components_of_edges(links).withColumn("_rule", matching_rule(*split, rules))
     linked = materialize(linked.select("node", F.col("component").alias("alias_of"), F.col("_rule.verdict").alias("_verdict")))
     decided = linked.groupBy("alias_of").agg(

@@ -15,6 +15,13 @@ PAGES = [
     ("http://both.org/", CANONICAL.format("http://far.net/es/3"), "allow", None),
     ("http://both.org/a", "", "allow", None),
     ("http://free.org/es/", "", "allow", None),
+    ("http://shop.org/index.php?id=1", CANONICAL.format("http://far.net/es/4"), "block", None),
+    ("http://shop.org/index.php?id=2", "", "allow", None),
+    ("http://shop.org/index.php", "", "allow", None),
+    ("http://www.shop.org/index.php?utm_source=x&id=1#top", "", "block", None),
+    ("http://shop.org/a?id=3&v=1", CANONICAL.format("?v=2&amp;id=3"), "block", None),
+    ("http://shop.org/a?v=2&id=3", CANONICAL.format("http://far.net/es/5?x=/com/"), "block", None),
+    ("http://www.mirror.org/1?utm_source=x&gclid=2", "", "block", None),
     ("no address", "", "allow", None),
     (None, None, "allow", None),
     ("://", "", "allow", None),

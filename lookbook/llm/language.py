@@ -3,8 +3,9 @@
 Texts become TF-IDF vectors of hashed letter n-grams. Each language has a few
 centroids, found by k-means among its training texts, because one language may be
 written in several manners. A text gets the language of the centroid with the
-largest cosine. If even that one is much further away than any training text
-was, the text is rejected as none of the known languages.
+largest cosine. If even that one is further away than nearly all training texts
+of this language and of like length were, the text is rejected as none of the
+known languages.
 
 Training takes a bounded sample; every text is then judged by itself in one scan.
 """
@@ -30,8 +31,11 @@ TRAINING_TEXTS = 6_000
 FEATURES = 1 << 12
 CENTROIDS = 3
 KMEANS_ROUNDS = 10
-# A text is rejected when its cosine is below this share of the lowest one in training.
-REJECT_SHARE = 0.5
+# Short texts are further from every centroid. So a text is measured against training texts
+# cut to the largest of these lengths, in characters, that it reaches.
+LENGTHS = (8, 32, 128, 512, 2048)
+# It is rejected when its cosine is below this share of the one that all but the lowest twentieth of them reach.
+REJECT_SHARE, LOWEST = 0.55, 0.05
 SLICE_BYTES = 2 << 20
 
 # Letters in lower case; other ASCII characters count as one blank.
@@ -45,7 +49,8 @@ class Model(NamedTuple):
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    floor: float
+    # Least cosine for each centroid, by the number of LENGTHS that a text reaches.
+    limits: np.ndarray
 
 
 def ngram_counts(texts: pa.Array) -> np.ndarray:
@@ -69,6 +74,25 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
 
 
+def _cosines(texts: pa.Array, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Cosine of each text and each centroid."""
+    out = np.zeros((len(texts), len(centroids)), np.float32)
+    # Few rows at a time keep the matrix of counts small.
+    for a in range(0, len(texts), 2048):
+        out[a : a + 2048] = _vectors(ngram_counts(texts.slice(a, 2048)), weights) @ centroids.T
+    return out
+
+
+def _limits(texts: pa.Array, weights: np.ndarray, centroids: np.ndarray) -> list[float]:
+    """Least cosines for texts of one language that reach none, one, two ... of LENGTHS."""
+    out, sizes = [0.0], pc.utf8_length(texts)
+    for length in LENGTHS:
+        cut = pc.utf8_slice_codeunits(texts.filter(pc.greater_equal(sizes, length)), 0, length)
+        nearest = _cosines(cut, weights, centroids).max(axis=1)
+        out.append(REJECT_SHARE * float(np.quantile(nearest, LOWEST)) if len(cut) else out[-1])
+    return out
+
+
 def _clusters(vectors: np.ndarray) -> np.ndarray:
     """Up to CENTROIDS centroids of unit vectors, by k-means on cosines from far-apart starts."""
     centers = vectors[:1]
@@ -83,10 +107,11 @@ def _clusters(vectors: np.ndarray) -> np.ndarray:
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    languages, counts = [], []
+    languages, counts, starts = [], [], []
     for part in sliced(batches, "text", SLICE_BYTES):
         languages += part.column("lang").to_pylist()
         counts.append(ngram_counts(part.column("text")))
+        starts.append(pc.utf8_slice_codeunits(part.column("text"), 0, LENGTHS[-1]))
     if not languages:
         return
     counts, languages = np.concatenate(counts), np.array(languages)
@@ -98,13 +123,14 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names += [language] * len(found)
         centers.append(found)
     centers = np.concatenate(centers)
-    floor = float((vectors @ centers.T).max(axis=1).min())
+    texts = pa.concat_arrays(starts)
+    limits = {x: _limits(texts.filter(pa.array(languages == x)), weights, centers) for x in set(names)}
     yield pa.RecordBatch.from_pydict(
         {
             "lang": names,
             "centroid": list(centers.astype(np.float32)),
             "weights": [weights] * len(names),
-            "floor": [floor] * len(names),
+            "limits": [limits[name] for name in names],
         }
     )
 
@@ -121,13 +147,14 @@ def train(labelled: DataFrame) -> Model:
     draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # There is one share for each language.
     sample = usable.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
-    schema = "lang string, centroid array<float>, weights array<float>, floor double"
+    schema = "lang string, centroid array<float>, weights array<float>, limits array<double>"
     # The sample is bounded, so one task holds it.
     rows = sample.repartition(1).mapInArrow(_fit_batches, schema).collect()
     if not rows:
-        return Model([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), 0.0)
+        return Model([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros((0, len(LENGTHS) + 1)))
     centroids = np.array([r.centroid for r in rows], np.float32)
-    return Model([r.lang for r in rows], centroids, np.array(rows[0].weights, np.float32), rows[0].floor)
+    limits = np.array([r.limits for r in rows])
+    return Model([r.lang for r in rows], centroids, np.array(rows[0].weights, np.float32), limits)
 
 
 def _predict_batches(model: Model):
@@ -136,12 +163,12 @@ def _predict_batches(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches, "text", SLICE_BYTES):
             n = part.num_rows
-            nearest, score = np.full(n, len(model.languages)), np.zeros(n)
+            nearest, score, limit = np.full(n, len(model.languages)), np.zeros(n), np.zeros(n)
             if model.languages:
-                # Few rows at a time keep the matrix of counts small.
-                for a in range(0, n, 2048):
-                    cosines = _vectors(ngram_counts(part.column("text").slice(a, 2048)), model.weights) @ model.centroids.T
-                    nearest[a : a + 2048], score[a : a + 2048] = cosines.argmax(axis=1), cosines.max(axis=1)
+                cosines = _cosines(part.column("text"), model.weights, model.centroids)
+                nearest, score = cosines.argmax(axis=1), cosines.max(axis=1).astype(np.float64)
+                sizes = pc.fill_null(pc.utf8_length(part.column("text")), 0).to_numpy(zero_copy_only=False)
+                limit = model.limits[nearest, np.searchsorted(LENGTHS, sizes, "right")]
             known = part.column("_letters").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             score = np.clip(np.where(known, score, 0.0), 0.0, 1.0)
             yield with_columns(
@@ -149,7 +176,7 @@ def _predict_batches(model: Model):
                 "_letters",
                 lang_pred=pc.take(languages, pa.array(np.where(known, nearest, len(model.languages)))),
                 score=pa.array(score),
-                rejected=pa.array(~known | (score < REJECT_SHARE * model.floor)),
+                rejected=pa.array(~known | (score < limit)),
             )
 
     return run

@@ -14,6 +14,15 @@ def test_held_out_accuracy(spark, data_dir):
     assert rows > 100 and right > 0.97 and kept > 0.98
 
 
+def test_unlearned_language_is_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null and length(text) >= 100")
+    docs = docs.select("doc_id", "text", "lang")
+    for left_out in ("en", "fr"):
+        found = identify(docs, train(docs.where(F.col("lang") != left_out)))
+        shares = {r[0]: r[1] for r in found.groupBy(F.col("lang") == left_out).agg(F.avg(F.col("rejected").cast("int"))).collect()}
+        assert shares[True] > 0.95 and shares[False] < 0.02, (left_out, shares)
+
+
 def test_odd_rows(spark):
     words = {"aa": "bana tuna lima kolo", "bb": "strych zdrav przed grzyb"}
     labelled = [(f"{text} {i}", lang) for lang, text in words.items() for i in range(20)]

@@ -15,6 +15,10 @@ from lookbook.llm import decontamination, language, near_duplicates, pieces, qua
 from lookbook.sources.storage import fresh_dir
 
 
+# Benchmark items with fewer characters are words that any document may have.
+TELLING_CHARS = 12
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove navigation and boilerplate lines, and documents that fail the quality rules."""
     kept = quality.judge_documents(docs).where("kept")
@@ -34,9 +38,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Remove documents that hold a benchmark item, also a slightly changed one."""
+    """Remove documents that hold a benchmark item, also a slightly changed one; single short words do not count."""
     items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return decontamination.match_items(docs, items).where(F.size("matches") == 0).select(*docs.columns)
+    telling = F.exists("matches", lambda m: ~m["short"] | (m["length"] >= TELLING_CHARS))
+    return decontamination.match_items(docs, items).where(~telling).select(*docs.columns)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

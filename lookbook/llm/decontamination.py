@@ -3,7 +3,8 @@
 A passage with at most k edits, cut into k + 1 pieces, must keep at least one
 piece unchanged. So every test item is cut that way, all pieces are searched in
 one pass over each text, and the text around each hit is compared with the
-whole item by Myers' bit-parallel edit distance.
+whole item by Myers' bit-parallel edit distance. Very short items are searched
+as they are, as whole words, and their matches are marked.
 
 Documents are never shuffled. Test items travel to the tasks in blocks of
 bounded size, so a larger benchmark takes more passes, not more memory.
@@ -24,12 +25,12 @@ from lookbook.llm.arrow import output_schema, sliced, with_columns
 
 # One edit is allowed for this many characters.
 CHARS_PER_EDIT = 16
-# Shorter items are everyday phrases that prove nothing.
+# Shorter items may be everyday phrases: they allow no edit, and their matches are marked as short.
 MIN_CHARS = 24
 # Expected text of the items searched for in one pass.
 BLOCK_BYTES = 2 << 20
 SLICE_BYTES = 4 << 20
-MATCH = "struct<item_id:{0},distance:int,start:int,length:int>"
+MATCH = "struct<item_id:{0},distance:int,start:int,length:int,short:boolean>"
 
 
 def normalised(text: str | None) -> str:
@@ -41,7 +42,8 @@ class Pattern:
     """An item's bit masks for Myers' algorithm."""
 
     def __init__(self, text: str):
-        self.text, self.size, self.budget = text, len(text), len(text) // CHARS_PER_EDIT
+        self.text, self.size, self.short = text, len(text), len(text) < MIN_CHARS
+        self.budget = 0 if self.short else self.size // CHARS_PER_EDIT
         self.masks: dict[str, int] = defaultdict(int)
         for i, char in enumerate(text):
             self.masks[char] |= 1 << i
@@ -96,15 +98,20 @@ class Finder:
                     continue
                 seen.add((number, start))
                 pattern = self.patterns[number][0]
+                if pattern.short:
+                    if not (text[max(start - 1, 0) : start].isalnum() or text[last + 1 : last + 2].isalnum()):
+                        best[number] = (0, start)
+                    continue
                 low = max(start - pattern.budget, 0)
                 distance, end = pattern.nearest(text[low : start + pattern.size + pattern.budget])
                 if distance <= pattern.budget:
                     found = (distance, max(low + end - pattern.size, 0))
                     best[number] = min(best.get(number, found), found)
         return [
-            {"item_id": item, "distance": distance, "start": start, "length": self.patterns[number][0].size}
+            {"item_id": item, "distance": distance, "start": start, "length": pattern.size, "short": pattern.short}
             for number, (distance, start) in best.items()
-            for item in self.patterns[number][1]
+            for pattern, ids in [self.patterns[number]]
+            for item in ids
         ]
 
 
@@ -123,8 +130,9 @@ def match_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Each match has the item's id, its edit distance from the nearest passage,
     and the passage's place in the normalised text. Case and white space make
-    no difference. Null and empty texts match nothing, nor do items under
-    MIN_CHARS characters. Items with equal texts are all reported, and repeated
+    no difference. Null and empty texts match nothing. Items under MIN_CHARS
+    characters must stand in the text unchanged and as whole words, and their
+    matches have ``short`` set. Items with equal texts are all reported, and repeated
     documents are matched alike. An input column ``matches`` is replaced.
     """
     kind = f"array<{MATCH.format(items.schema['item_id'].dataType.simpleString())}>"
@@ -135,7 +143,7 @@ def match_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).select("item_id", "text").distinct()
         block = defaultdict(list)
         for row in rows.collect():
-            if len(text := normalised(row.text)) >= MIN_CHARS:
+            if text := normalised(row.text):
                 block[text].append(row.item_id)
         if block:
             matches = out.schema["matches"].dataType

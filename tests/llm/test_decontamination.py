@@ -52,6 +52,14 @@ def test_edited_passages(spark):
     assert found == expected | {(d, 8) for d, i in expected if i == 0}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is 15% of 240?"), (2, "art")], "item_id long, text string")
+    texts = ["He asked: what is  15% of 240? Nobody knew.", "what is 15% of 241?", "Party at the start", "a party of art"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, m.item_id, m.distance, m.start, m.short) for r in match_items(docs, items).collect() for m in r.matches}
+    assert found == {(0, 1, 0, 10, True), (3, 2, 0, 11, True)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")

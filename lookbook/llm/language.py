@@ -138,18 +138,20 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame) -> Model:
     """Learn from ``text`` and ``lang``; rows without a language or a letter are left out.
 
-    About TRAINING_TEXTS texts are drawn by their hash, so the same table gives the same model.
+    About TRAINING_TEXTS different texts are drawn by their hash, so the same table gives the same
+    model. Copies of a text count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    different = usable.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = different.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     share = sizes.crossJoin(F.broadcast(sizes.agg(F.count(F.lit(1)).alias("languages"))))
     share = share.select("lang", (F.lit(float(TRAINING_TEXTS)) / (F.col("languages") * F.col("rows"))).alias("share"))
     draw = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # There is one share for each language.
-    sample = usable.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang")
+    sample = usable.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("text", "lang").distinct()
     schema = "lang string, centroid array<float>, weights array<float>, limits array<double>"
     # The sample is bounded, so one task holds it.
-    rows = sample.repartition(1).mapInArrow(_fit_batches, schema).collect()
+    rows = sample.repartition(1).sortWithinPartitions("lang", "text").mapInArrow(_fit_batches, schema).collect()
     if not rows:
         return Model([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros((0, len(LENGTHS) + 1)))
     centroids = np.array([r.centroid for r in rows], np.float32)

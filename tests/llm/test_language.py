@@ -1,5 +1,6 @@
 """Language identification: accuracy on texts that were not learned from, and odd rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lookbook.llm.language import document_languages, identify, train
@@ -23,6 +24,15 @@ def test_unlearned_language_is_rejected(spark, data_dir):
         assert shares[True] > 0.95 and shares[False] < 0.02, (left_out, shares)
 
 
+def test_copies_count_once(spark):
+    words = {"aa": "bana tuna lima kolo", "bb": "strych zdrav przed grzyb"}
+    labelled = [(f"{text} {'xyz'[i % 3] * i}", lang) for lang, text in words.items() for i in range(20)]
+    once, often = (train(spark.createDataFrame(rows, "text string, lang string")) for rows in (labelled, labelled + labelled[3:4] * 500))
+    assert once.languages == often.languages
+    for a, b in zip(once[1:], often[1:], strict=True):
+        assert np.allclose(a, b)
+
+
 def test_odd_rows(spark):
     words = {"aa": "bana tuna lima kolo", "bb": "strych zdrav przed grzyb"}
     labelled = [(f"{text} {i}", lang) for lang, text in words.items() for i in range(20)]

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookbook.sources.storage import materialize
+
 
 def previous_value(
     df: DataFrame, key: str, order: Sequence[str], value: str, bucket: Column, out: str = "prev"
@@ -60,3 +62,36 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi"),
     )
     return agg.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(out))
+
+
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str] = (), xors: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``running_<column>``: the total of a column over a group's rows up to and including each row.
+
+    Totals are sums for the columns ``sums`` and exclusive ors for ``xors``. Rows of a group are ordered by
+    ``order``, ascending; rows equal in it come in any order. Null keys form a group.
+
+    Rows are dealt to tasks by ranges of keys and order, so a large group spreads over many tasks. Each task
+    totals its own part of a group. What earlier parts add is known from one row for each part that continues
+    a group, which is fewer rows than there are tasks.
+    """
+    keys, order = list(keys), list(order)
+    merged = {c: (F.sum, lambda a, b: a + b) for c in sums} | {c: (F.bit_xor, lambda a, b: a.bitwiseXOR(b)) for c in xors}
+    dealt = materialize(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()), "ranges")
+    within = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = dealt.select("*", *[total(c).over(within).alias(f"running_{c}") for c, (total, _) in merged.items()])
+    parts = dealt.groupBy(*keys, "_part").agg(*[total(c).alias(c) for c, (total, _) in merged.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col("_part").alias("_p"),
+        F.count(F.lit(1)).over(earlier).alias("_earlier"),
+        *[total(c).over(earlier).alias(f"_carried_{c}") for c, (total, _) in merged.items()],
+    ).where("_earlier > 0")
+    same = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    joined = rows.join(F.broadcast(materialize(carried, "carried")), same, "left")
+    out = {c: add(F.col(f"running_{c}"), F.coalesce(f"_carried_{c}", F.lit(0))) for c, (_, add) in merged.items()}
+    return joined.select(*df.columns, *[value.alias(f"running_{c}") for c, value in out.items()])

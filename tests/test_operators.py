@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lookbook.operators.batching import assign_batches, batch_key_lists, global_position
 from lookbook.operators.graph import connected_components
-from lookbook.operators.ordered import exact_median, previous_value
+from lookbook.operators.ordered import exact_median, previous_value, running_totals
 from lookbook.operators.relational import best_per_group, pair_with, upsert_by_key
 from lookbook.operators.sketches import heavy_hitters
 
@@ -128,3 +128,16 @@ def test_pair_with_gives_every_combination_once(spark, max_rows):
     assert got == want
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
+
+
+def test_running_totals_of_a_group_over_many_tasks(spark):
+    rng = random.Random(4)
+    data = [(None if i % 5 == 0 else "hot" if i % 5 < 4 else f"k{i % 9}", i, rng.randint(-5, 9), rng.getrandbits(62)) for i in range(2000)]
+    rng.shuffle(data)
+    df = spark.createDataFrame(data, "k string, at long, v long, x long")
+    got = running_totals(df, ["k"], ["at"], sums=["v"], xors=["x"]).collect()
+    totals, expected = {}, {}
+    for k, at, v, x in sorted(data, key=lambda r: r[1]):
+        before = totals.get(k, (0, 0))
+        totals[k] = expected[at] = (before[0] + v, before[1] ^ x)
+    assert {r["at"]: (r.running_v, r.running_x) for r in got} == expected

@@ -7,15 +7,17 @@ each account's latest usable listing per kind is its current ownership.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookbook.functions.columns import EQUIPMENT_TYPES, MINI_TYPE, parse_id_array
 from lookbook.operators.relational import best_per_group, broadcast_if_small, exclude_keys, pair_with
-from lookbook.plans.catalog import catalogue
+from lookbook.plans.catalog import build_catalog
 from lookbook.sources.snapshots import publish_snapshot, read_current
 from lookbook.sources.storage import fresh_dir, materialize
-from lookbook.sources.tables import read_raw
+from lookbook.sources.tables import read_raw, read_received
 
 SKINS = "skins"
 MINIS = "minis"
@@ -89,20 +91,20 @@ def mini_items(items: DataFrame) -> DataFrame:
 
 
 class Wardrobes:
-    """The account-side inputs of one landing folder.
+    """The account-side inputs of one landing folder, or what had been received of them before a time.
 
     The catalogue is read by many branches of the plans built on it, so it
     is derived once and written to the shared work folder; the
     other inputs stay lazy.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, before: dt.datetime | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self.listings = read_raw(spark, base_dir, "wardrobe_listings")
+        self.listings = read_received(spark, base_dir, "wardrobe_listings", before)
         self.mini_defs = read_raw(spark, base_dir, "mini_defs")
-        self.buy_orders = read_raw(spark, base_dir, "buy_orders")
-        self.items = materialize(catalogue(spark, base_dir), "catalogue")
+        self.buy_orders = read_received(spark, base_dir, "buy_orders", before)
+        self.items = materialize(build_catalog(read_received(spark, base_dir, "item_records", before)), "catalogue")
 
     def accounts(self) -> DataFrame:
         return wardrobe_accounts(self.listings)
@@ -122,6 +124,11 @@ class Wardrobes:
     def blocked_minis(self) -> DataFrame:
         return blocked_minis(self.minis(), self.orders())
 
+    def blocked_looks(self) -> DataFrame:
+        """``(account_id, kind, look)``: skins by their own id and minis by item id that an account has or has ordered."""
+        skins = self.blocked_skins().select("account_id", F.lit("skin").alias("kind"), F.col("skin").alias("look"))
+        return skins.unionByName(self.blocked_minis().select("account_id", F.lit("mini").alias("kind"), F.col("id").alias("look")))
+
 
 def find_candidates(w: Wardrobes) -> DataFrame:
     """Per account, items unlocking a skin or mini it neither owns nor has on order.

@@ -7,10 +7,21 @@ pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lookbook.schemas import RAW_TABLES
 
+# Column that tells when a row was received.
+RECEIVED_AT = {
+    "item_records": "fetched_at",
+    "wardrobe_listings": "fetched_at",
+    "buy_orders": "created",
+    "quote_records": "ingested_at",
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -30,14 +41,10 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, columns=None) -> Dat
     return scan_table(spark, table_path(base_dir, name), RAW_TABLES[name], columns)
 
 
-class RawTables:
-    """Lazy accessors for the raw tables of one landing folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
+def read_received(spark: SparkSession, base_dir: str, name: str, before: dt.datetime | None = None) -> DataFrame:
+    """A raw table as it was at ``before``: only rows received until then. Without a time, all rows.
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_raw(self.spark, self.base_dir, name)
-        raise AttributeError(name)
+    ``mini_defs`` has no times and always counts whole.
+    """
+    rows = read_raw(spark, base_dir, name)
+    return rows.where(F.col(RECEIVED_AT[name]) < F.lit(before)) if before and name in RECEIVED_AT else rows

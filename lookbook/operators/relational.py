@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
@@ -124,3 +124,41 @@ def pair_with(left: DataFrame, small: DataFrame, max_rows: int = DEFAULT_BROADCA
         cell[0], F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>"))
     )
     return lhs.join(rhs, cell).drop(*cell)
+
+
+def remaining_in_order(
+    owners: DataFrame,
+    offered: DataFrame,
+    held: DataFrame,
+    by: str,
+    value: str,
+    order: Sequence[str],
+    lists: Sequence[str] = (),
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """For each row of ``owners``, the offered values that it doesn't hold yet: adds ``value`` and its ``position`` from 1.
+
+    ``offered`` has distinct whole numbers ``value``, sorted by ``order`` (nulls first). With ``lists``, each combination of these
+    columns has its own list, and an owner gets the one that it names. ``held`` (``by``, ``value``) says what owners hold.
+
+    The result is one row for each owner and remaining value, and none of these rows is ever shuffled: the
+    lists are sorted once and sent to all tasks, and each owner takes what it holds out of its list. That
+    needs the held values of an owner together, of which there are at most as many as there are to
+    hold. Beyond ``max_rows`` offered rows, owners and values are paired, filtered and ranked by shuffles.
+    """
+    lists = list(lists)
+    side, n = materialize_counted(offered.select(*lists, *order, *[c for c in [value] if c not in order]), "offered")
+    tasks = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n > max_rows:
+        pairs = owners.join(side, lists) if lists else pair_with(owners, side, max_rows)
+        rank = Window.partitionBy(*owners.columns).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        left = exclude_keys(pairs, held.select(by, value), [by, value]).withColumn("position", F.row_number().over(rank))
+        return left.select(*owners.columns, "position", value)
+    entry = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(value).alias("v"))
+    ordered = side.groupBy(*lists).agg(F.transform(F.sort_array(F.collect_list(entry)), lambda e: e["v"]).alias("_offered"))
+    holdings = held.select(by, value).groupBy(by).agg(F.collect_set(value).alias("_held"))
+    known = owners.join(holdings, by, "left").repartition(tasks)
+    paired = known.join(F.broadcast(ordered), lists) if lists else known.crossJoin(F.broadcast(ordered))
+    none = F.array().cast("array<bigint>")
+    left = F.array_except("_offered", F.coalesce("_held", none))
+    return paired.select(*owners.columns, F.posexplode(left).alias("position", value)).withColumn("position", F.col("position") + 1)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookbook.functions.columns import EQUIPMENT_TYPES, MINI_TYPE, parse_id_array
-from lookbook.operators.relational import best_per_group, broadcast_if_small, exclude_keys, pair_with
+from lookbook.operators.relational import best_per_group, broadcast_if_small, remaining_in_order
 from lookbook.plans.catalog import build_catalog
 from lookbook.sources.snapshots import publish_snapshot, read_current
 from lookbook.sources.storage import fresh_dir, materialize
@@ -82,6 +82,11 @@ def blocked_minis(minis: DataFrame, orders: DataFrame) -> DataFrame:
     return owned.unionByName(orders.select("account_id", F.col("itemid").alias("id"))).distinct()
 
 
+def look_code(kind: Column, look: Column) -> Column:
+    """One number for a look of either kind: skins keep their id, minis have the ones below 0. Ids are never negative."""
+    return F.when(kind == "skin", look).otherwise(-1 - look)
+
+
 def equipment_items(items: DataFrame) -> DataFrame:
     return items.where(F.col("type").isin(EQUIPMENT_TYPES) & F.col("skin").isNotNull())
 
@@ -133,16 +138,16 @@ class Wardrobes:
 def find_candidates(w: Wardrobes) -> DataFrame:
     """Per account, items unlocking a skin or mini it neither owns nor has on order.
 
-    The result is by definition one row per (account, still-missing item),
-    so it pairs accounts with the catalogue-sized eligible item list and
-    removes blocked pairs with anti joins keyed on (account, skin) and
-    (account, item).
+    Each account takes the skins and minis that it has out of the list of all; the items of
+    a remaining skin are looked up afterwards.
     """
     accounts = w.accounts()
-    equipment = equipment_items(w.items).select("id", "skin")
-    skin_side = exclude_keys(pair_with(accounts, equipment), w.blocked_skins(), ["account_id", "skin"])
+    equipment = materialize(equipment_items(w.items).select("id", "skin"), "equipment")
+    skins = remaining_in_order(accounts, equipment.select("skin").distinct(), w.blocked_skins(), "account_id", "skin", ["skin"])
     minis = mini_items(w.items).select("id", "skin")
-    mini_side = exclude_keys(pair_with(accounts, minis), w.blocked_minis(), ["account_id", "id"])
+    mini_ids = remaining_in_order(accounts, minis.select("id"), w.blocked_minis(), "account_id", "id", ["id"])
+    skin_side = skins.join(broadcast_if_small(equipment, stored=True), "skin")
+    mini_side = mini_ids.join(broadcast_if_small(minis, stored=True), "id")
     return skin_side.select("account_id", "id", F.lit("skin").alias("kind"), "skin").unionByName(
         mini_side.select("account_id", "id", F.lit("mini").alias("kind"), "skin")
     )

@@ -121,3 +121,12 @@ def test_filtered_report_takes_one_cap_at_most(spark, base):
         requests.filtered_unlocks(market, max_buy=1, max_sell=1)
     default = requests.filtered_unlocks(market).collect()
     assert sorted(map(tuple, default)) == sorted(map(tuple, report.cheapest_unlocks(spark, base).collect()))
+
+
+def test_offers_without_any_price_are_left_out(spark, base):
+    from lookbook.plans import pricing
+
+    stored = Market(spark, base, pricing.refresh_prices(spark, base))
+    lines = requests.filtered_unlocks(stored).collect()
+    # Only items 1 and 9 have stored prices.
+    assert [(r.position, r.id) for r in sorted(lines)] == [(1, 9), (2, 1)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lookbook.operators.batching import assign_batches, batch_key_lists, global_position
 from lookbook.operators.graph import connected_components
 from lookbook.operators.ordered import exact_median, previous_value, running_totals
-from lookbook.operators.relational import best_per_group, pair_with, upsert_by_key
+from lookbook.operators.relational import best_per_group, pair_with, remaining_in_order, upsert_by_key
 from lookbook.operators.sketches import heavy_hitters
 
 
@@ -141,3 +141,23 @@ def test_running_totals_of_a_group_over_many_tasks(spark):
         before = totals.get(k, (0, 0))
         totals[k] = expected[at] = (before[0] + v, before[1] ^ x)
     assert {r["at"]: (r.running_v, r.running_x) for r in got} == expected
+
+
+@pytest.mark.parametrize("max_rows", [1000, 10])
+@pytest.mark.parametrize("lists", [[], ["shop"]])
+def test_remaining_in_order(spark, max_rows, lists):
+    rng = random.Random(6)
+    offered = [(shop, v, rng.choice([None, 1, 2, 3])) for shop in ("a", "b")[: 1 + len(lists)] for v in range(-9, 21)]
+    owners = [(o, "ab"[o % 2] if lists else "a") for o in range(25)]
+    held = [(o, v) for o in range(20) for v in range(-9, 25) if rng.random() < 0.4] * 2
+    got = remaining_in_order(
+        spark.createDataFrame(owners, "owner long, shop string"),
+        spark.createDataFrame(offered, "shop string, v long, price int").select(*lists, "v", "price"),
+        spark.createDataFrame(held, "owner long, v long"),
+        "owner", "v", ["price", "v"], lists, max_rows,
+    ).collect()
+    expected = set()
+    for owner, shop in owners:
+        left = sorted((p or 0, v) for s, v, p in offered if s == shop and (owner, v) not in held)
+        expected |= {(owner, shop, i + 1, v) for i, (_, v) in enumerate(left)}
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected

@@ -9,9 +9,9 @@ emits its words by their smoothed frequency:
 Word counts come from all training documents. The model's own counts do too:
 each Baum-Welch pass adds up expected counts over all partitions, of which
 only totals of a fixed size come back. Scoring runs the scaled forward
-recursion over a whole document. It takes stretches of words at a time, as
-products of transition and emission matrices, so long documents cost no more
-for each word than short ones.
+recursion over a whole document, for many documents at once. The few that are
+very long would leave it with little to do at once. They are taken as stretches of
+words, each a product of transition and emission matrices.
 
 Words are never joined one by one. A block of documents lists its distinct
 words once, gets their counts, and looks them up itself.
@@ -42,7 +42,9 @@ CLASSES = END_CLASS + 1
 FILLER = CLASSES
 STRETCH = 64
 STRETCHES_AT_ONCE = 4096
-PASSES = 14
+# Documents with more stretches are cut at them, and each stretch becomes a matrix.
+STRETCHES_IN_TURN = 64
+PASSES = 7
 # Every state emits every class as if seen this often in addition, in proportion to its frequency.
 PRIOR = 50.0
 
@@ -53,7 +55,6 @@ class Words(NamedTuple):
     tokens: int
     distinct: int
     documents: int
-    own: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
 
@@ -90,7 +91,7 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _count_words(blocks: DataFrame) -> tuple[DataFrame, Words]:
-    """Training count of each word, and the totals."""
+    """``(word, count, class)`` of each training word, and the totals."""
     listed = blocks.select(F.explode(F.arrays_zip("words", "tails", "counts")).alias("w")).where("w.counts > 0")
     counted = listed.groupBy(F.col("w.words").alias("word")).agg(
         F.sum("w.counts").alias("count"), F.any_value("w.tails").alias("tail")
@@ -100,17 +101,17 @@ def _count_words(blocks: DataFrame) -> tuple[DataFrame, Words]:
     documents = blocks.agg(F.sum(training)).first()[0] or 0
     top = [r.word for r in counted.orderBy(F.desc("count"), "word").limit(OWN_CLASSES).collect()]
     own = np.sort(np.array(top, np.int64))
-    rare = counted.join(F.broadcast(_one_column(counted.sparkSession, own)), "word", "left_anti")
+    own_words = counted.sparkSession.createDataFrame(
+        pa.table({"word": pa.array(own, pa.int64()), "own": pa.array(np.arange(len(own), dtype=np.int32))})
+    )
+    rare = counted.join(F.broadcast(own_words), "word", "left_anti")
     kinds = counted.groupBy().agg(F.sum("count"), F.count(F.lit(1))).first()
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in rare.groupBy("tail").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).collect():
         tokens[OWN_CLASSES + row.tail], distinct[OWN_CLASSES + row.tail] = row.n, row.v
-    total = Words((kinds[0] or 0) + documents, kinds[1] + (documents > 0), documents, own, tokens, distinct)
-    return counted.select("word", "count"), total
-
-
-def _one_column(spark: SparkSession, words: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"word": pa.array(words, pa.int64())}))
+    total = Words((kinds[0] or 0) + documents, kinds[1] + (documents > 0), documents, tokens, distinct)
+    place = F.coalesce("own", OWN_CLASSES + F.col("tail")).cast("short").alias("class")
+    return counted.join(F.broadcast(own_words), "word", "left").select("word", "count", place), total
 
 
 def _sequence_batches(total: Words):
@@ -119,12 +120,13 @@ def _sequence_batches(total: Words):
             for i in range(batch.num_rows):
                 row = {name: batch.column(name).slice(i, 1) for name in batch.schema.names}
                 flat = {n: c.flatten() for n, c in row.items() if n not in ("block", "codes")}
-                words, tails = (flat[n].to_numpy(zero_copy_only=False) for n in ("words", "tails"))
-                counts = np.zeros(len(words), np.int64)
-                counts[flat["places"].to_numpy(zero_copy_only=False)] = flat["found"].to_numpy(zero_copy_only=False)
-                place = np.searchsorted(total.own, words)
-                own = total.own[np.minimum(place, len(total.own) - 1)] == words if len(total.own) else np.zeros(len(words), bool)
-                classes = np.where(own, place, OWN_CLASSES + tails)
+                # Words without a count are rare ones, which share a class by their ending.
+                classes = OWN_CLASSES + flat["tails"].to_numpy(zero_copy_only=False).astype(np.int64)
+                counts = np.zeros(len(classes), np.int64)
+                places = flat["places"].to_numpy(zero_copy_only=False)
+                counts[places] = flat["found"].to_numpy(zero_copy_only=False)
+                classes[places] = flat["classes"].to_numpy(zero_copy_only=False)
+                own = classes < OWN_CLASSES
                 # A class of one word emits it for sure.
                 inside = np.where(
                     own, 0.0, np.log10((counts + 1) / (total.class_tokens[classes] + total.class_words[classes] + 1))
@@ -196,21 +198,72 @@ def _products(classes: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.
     return products, logs
 
 
+def _step(classes: np.ndarray, state: np.ndarray, begins: bool, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """The state after a stretch of each document, given the one before it, and the log10 likelihood of the stretch."""
+    out, logs, emissions = np.empty_like(state), np.zeros(len(state)), _emissions(model)
+    for a in range(0, len(classes), STRETCHES_AT_ONCE):
+        part = slice(a, a + STRETCHES_AT_ONCE)
+        seen, now = emissions[classes[part].T], state[part]
+        for t in range(STRETCH):
+            now = (now if begins and t == 0 else now @ model.moves) * seen[t]
+            if t % 16 == 15:
+                size = now.sum(axis=1, keepdims=True)
+                now = now / size
+                logs[part] += np.log10(size[:, 0])
+        out[part] = now
+    return out, logs
+
+
+def _step_back(classes: np.ndarray, fit: np.ndarray, model: Model) -> np.ndarray:
+    """How well each state before a stretch fits the stretch and all later words, given how well its last states fit those."""
+    out, emissions = np.empty_like(fit), _emissions(model)
+    for a in range(0, len(classes), STRETCHES_AT_ONCE):
+        part = slice(a, a + STRETCHES_AT_ONCE)
+        seen, now = emissions[classes[part].T], fit[part]
+        for t in range(STRETCH - 1, -1, -1):
+            now = (now * seen[t]) @ model.moves.T
+            if t % 16 == 0:
+                now = now / now.max(axis=1, keepdims=True)
+        out[part] = now
+    return out
+
+
+def _abreast(rows: np.ndarray) -> list[np.ndarray]:
+    """For k = 0, 1, ..., the documents that have more than k stretches."""
+    longest_first = np.argsort(-rows, kind="stable")
+    return [longest_first[: np.count_nonzero(rows > k)] for k in range(rows.max(initial=0))]
+
+
+def _stretches_of(start_row: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Numbers of all stretches of some documents."""
+    return np.repeat(start_row - (np.cumsum(rows) - rows), rows) + np.arange(rows.sum())
+
+
 def _surroundings(classes: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """For each stretch, the state before it given all earlier words, and how well each last state fits all later words."""
-    products, _ = _products(classes, first, model)
     start_row = np.flatnonzero(first)
     rows = np.diff(start_row, append=len(classes))
     before, after = np.tile(model.start, (len(classes), 1)), np.ones((len(classes), len(model.start)))
-    longest_first = start_row[np.argsort(-rows, kind="stable")]
-    # How many documents have more than k stretches.
-    longer = [np.count_nonzero(rows > k) for k in range(rows.max(initial=0))]
+    short = rows <= STRETCHES_IN_TURN
+    longer = _abreast(rows[short])
     for k in range(1, len(longer)):
-        at = longest_first[: longer[k]] + k
+        at = start_row[short][longer[k]] + k
+        before[at] = _step(classes[at - 1], before[at - 1], k == 1, model)[0]
+    for k in range(len(longer) - 1, 0, -1):
+        at = start_row[short][longer[k]] + k
+        after[at - 1] = _step_back(classes[at], after[at], model)
+
+    giants = _stretches_of(start_row[~short], rows[~short])
+    products = np.empty((len(classes) if len(giants) else 0, len(model.start), len(model.start)))
+    if len(giants):
+        products[giants] = _products(classes[giants], first[giants], model)[0]
+    longer = _abreast(rows[~short])
+    for k in range(1, len(longer)):
+        at = start_row[~short][longer[k]] + k
         moved = np.einsum("ds,dst->dt", before[at - 1], products[at - 1])
         before[at] = moved / moved.sum(axis=1, keepdims=True)
     for k in range(len(longer) - 1, 0, -1):
-        at = longest_first[: longer[k]] + k
+        at = start_row[~short][longer[k]] + k
         fit = np.einsum("dst,dt->ds", products[at], after[at])
         after[at - 1] = fit / fit.max(axis=1, keepdims=True)
     return before, after
@@ -305,18 +358,25 @@ def train(sequences: DataFrame) -> Model:
 def log_likelihoods(classes: np.ndarray, rows: np.ndarray, model: Model) -> np.ndarray:
     """Exact log10 likelihood of each document, by the scaled forward recursion."""
     start_row = np.cumsum(rows) - rows
-    first = np.zeros(len(classes), bool)
-    first[start_row] = True
-    products, logs = _products(classes, first, model)
-    out = np.add.reduceat(logs, start_row) if len(rows) else np.zeros(0)
-    state = np.tile(model.start, (len(rows), 1))
-    longest_first = np.argsort(-rows, kind="stable")
-    for k in range(rows.max(initial=0)):
-        active = longest_first[: np.searchsorted(-rows[longest_first], -k, "left")]
-        moved = np.einsum("ds,dst->dt", state[active], products[start_row[active] + k])
+    out, state = np.zeros(len(rows)), np.tile(model.start, (len(rows), 1))
+    short = np.flatnonzero(rows <= STRETCHES_IN_TURN)
+    for k, active in enumerate(_abreast(rows[short])):
+        at = short[active]
+        state[at], logs = _step(classes[start_row[at] + k], state[at], k == 0, model)
+        out[at] += logs
+
+    long = np.flatnonzero(rows > STRETCHES_IN_TURN)
+    giants = _stretches_of(start_row[long], rows[long])
+    products, logs = _products(classes[giants], np.isin(giants, start_row[long]), model)
+    begins = np.cumsum(rows[long]) - rows[long]
+    if len(long):
+        out[long] = np.add.reduceat(logs, begins)
+    for k, active in enumerate(_abreast(rows[long])):
+        at = long[active]
+        moved = np.einsum("ds,dst->dt", state[at], products[begins[active] + k])
         size = moved.sum(axis=1, keepdims=True)
-        state[active] = moved / size
-        out[active] += np.log10(size[:, 0])
+        state[at] = moved / size
+        out[at] += np.log10(size[:, 0])
     return out
 
 
@@ -353,11 +413,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     blocks = materialize(docs.select("doc_id", "text", "held_out").mapInArrow(_block_batches, layout), "blocks")
     counts, total = _count_words(blocks)
     places = blocks.select("block", F.posexplode("words").alias("place", "word")).join(counts, "word")
-    found = places.groupBy("block").agg(F.collect_list(F.struct("place", "count")).alias("found"))
-    known = blocks.drop("counts").join(found, "block", "left").select(
-        *[c for c in blocks.columns if c != "counts"],
+    found = places.groupBy("block").agg(F.collect_list(F.struct("place", "count", "class")).alias("found"))
+    # Only word codes and endings travel with the documents; the words themselves stay behind.
+    kept = [c for c in blocks.columns if c not in ("words", "counts")]
+    known = blocks.select(*kept).join(found, "block", "left").select(
+        *kept,
         F.coalesce("found.place", F.array().cast("array<int>")).alias("places"),
         F.coalesce("found.count", F.array().cast("array<long>")).alias("found"),
+        F.coalesce("found.class", F.array().cast("array<short>")).alias("classes"),
     )
     layout = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, inside double, classes binary"
     sequences = materialize(known.mapInArrow(_sequence_batches(total), layout), "sequences")

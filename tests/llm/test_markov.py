@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lookbook.llm import markov as M
@@ -45,7 +46,9 @@ def test_likelihood_and_expected_counts_equal_path_sums():
             assert np.isclose(moves[a, b], sum(p * list(itertools.pairwise(s)).count((a, b)) for s, p in every) / total)
 
 
-def test_long_documents_are_exact():
+@pytest.mark.parametrize("in_turn", [64, 2, 0])
+def test_long_documents_are_exact(monkeypatch, in_turn):
+    monkeypatch.setattr(M, "STRETCHES_IN_TURN", in_turn)
     model, rng = small_model(), np.random.default_rng(2)
     documents = [rng.integers(0, M.CLASSES, n) for n in (1, 64, 65, 1000)]
     got = M.log_likelihoods(np.vstack([filled(d) for d in documents]), np.array([len(filled(d)) for d in documents]), model)
@@ -57,7 +60,9 @@ def test_long_documents_are_exact():
         assert np.isclose(found, log + math.log10(state.sum()))
 
 
-def test_expected_counts_link_the_stretches_of_a_document():
+@pytest.mark.parametrize("in_turn", [64, 2, 0])
+def test_expected_counts_link_the_stretches_of_a_document(monkeypatch, in_turn):
+    monkeypatch.setattr(M, "STRETCHES_IN_TURN", in_turn)
     model, rng = small_model(), np.random.default_rng(3)
     documents = [rng.integers(0, 50, n) for n in (150, 1, 64, 65)]
     first = np.concatenate([np.arange(len(filled(d))) == 0 for d in documents])

@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ BLANK = "▁"
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 CHUNK_CHARS = 1 << 15
 SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 500_000
+IDS_AT_ONCE = 1 << 20
+KNOWN_WORDS = 300_000
 # An unknown character costs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 NEVER = -np.inf
@@ -117,15 +119,16 @@ def _ids(text: str, back: list, end: int, entry: int, vocabulary: Vocabulary) ->
 
 
 class _WordIds(dict):
-    """Ids of words, found when first asked for."""
+    """Ids of words as packed numbers, found when first asked for. Lists of ids would take four times the memory."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = found = _ids(word, best_scores(word, self.vocabulary)[1], len(word), 0, self.vocabulary)
+        ids = _ids(word, best_scores(word, self.vocabulary)[1], len(word), 0, self.vocabulary)
+        self[word] = found = np.array(ids, np.int32).tobytes()
         return found
 
 
@@ -140,8 +143,13 @@ def _worker_words(vocabulary: Vocabulary) -> _WordIds:
     return _KEPT[vocabulary.name]
 
 
+def packed_ids(text: str, words: _WordIds) -> bytes:
+    """Ids of a text with visible blanks, which begins and ends with whole words."""
+    return b"".join([words[word] for word in WORD.findall(text)])
+
+
 def encode_text(text: str | None, words: _WordIds) -> list[int]:
-    return list(chain.from_iterable([words[word] for word in WORD.findall(normalised(text))]))
+    return np.frombuffer(packed_ids(normalised(text), words), np.int32).tolist()
 
 
 def word_starts(text: str, low: int, high: int) -> tuple[int, int] | None:
@@ -200,17 +208,17 @@ def encode_chunk(text: str, size: int, entry: int, leave: int, words: _WordIds)
     last = cuts[1] if cuts else entry
     tail = text[last:end]
     back = best_scores(tail, vocabulary, 0, size - last)[1]
-    before = [words[word] for word in WORD.findall(text[entry:last])]
-    return [*chain.from_iterable(before), *_ids(tail, back, len(tail), 0, vocabulary)]
+    before = np.frombuffer(packed_ids(text[entry:last], words), np.int32).tolist()
+    return before + _ids(tail, back, len(tail), 0, vocabulary)
 
 
 def _encode_batches(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _worker_words(vocabulary)
         for part in sliced(batches, "_text", SLICE_BYTES):
-            found = [encode_text(text, words) for text in part.column("_text").to_pylist()]
-            values = np.fromiter(chain.from_iterable(found), np.int32)
-            yield with_columns(part, "_text", ids=lists(values, np.cumsum([len(x) for x in found])))
+            found = [packed_ids(normalised(text), words) for text in part.column("_text").to_pylist()]
+            values = np.frombuffer(b"".join(found), np.int32)
+            yield with_columns(part, "_text", ids=lists(values, np.cumsum([len(x) // 4 for x in found])))
 
     return run
 
@@ -238,7 +246,7 @@ def _chunk_batches(states: int):
 
 def _transfer_batches(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "_chunk", SLICE_BYTES):
             pairs = zip(batch.column("_chunk").to_pylist(), batch.column("_size").to_pylist(), strict=True)
             matrices = [transfer(text, size, vocabulary).ravel() for text, size in pairs]
             yield with_columns(batch.select(["_key", "_part"]), "", _matrix=pa.array(matrices, pa.list_(pa.float64())))
@@ -256,7 +264,7 @@ def _states_of_text(rows: pd.DataFrame) -> pd.DataFrame:
 def _trace_batches(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _worker_words(vocabulary)
-        for batch in batches:
+        for batch in sliced(batches, "_chunk", SLICE_BYTES):
             columns = [batch.column(c).to_pylist() for c in ("_chunk", "_size", "_entry", "_leave")]
             found = [encode_chunk(*row, words) for row in zip(*columns, strict=True)]
             yield with_columns(batch.select(["_key", "_part"]), "", _ids=pa.array(found, pa.list_(pa.int32())))
@@ -297,15 +305,33 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
 def _decode_batches(texts: list[bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array([text.replace(BLANK.encode(), b" ") for text in texts], pa.large_binary())
         for batch in batches:
-            ids, mark = batch.column("ids").to_pylist(), BLANK.encode()
-            joined = (b"".join([texts[i] for i in row or ()]).replace(mark, b" ") for row in ids)
-            decoded = pa.array([text[1:].decode("utf-8", "replace") for text in joined], pa.string())
-            yield with_columns(batch, "", decoded=decoded)
+            sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy().astype(np.int64)
+            for start, stop in _rows_of_size(sizes, IDS_AT_ONCE):
+                part = batch.slice(start, stop - start)
+                found = spelled.take(part.column("ids").flatten())
+                places = np.frombuffer(found.buffers()[1], np.int64)[found.offset : found.offset + len(found) + 1]
+                ends = np.cumsum(sizes[start:stop])
+                low, high = places[ends - sizes[start:stop]], places[ends]
+                joined = memoryview(found.buffers()[2] or b"")
+                # The blank before the first word was added for encoding.
+                decoded = [str(joined[x + 1 : y], "utf-8", "replace") for x, y in zip(low, high, strict=True)]
+                yield with_columns(part, "", decoded=pa.array(decoded, pa.string()))
 
     return run
 
 
+def _rows_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with up to ``limit`` values in all, or one row."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        done = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, done + limit, "right")), start + 1)
+        yield start, stop
+        start = stop
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; the mark U+2581 comes back as a blank."""
     source = encoded.drop("decoded")

@@ -5,6 +5,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -92,3 +93,13 @@ def test_tables_round_trip(spark, vocabulary):
         if row.doc_id < len(texts) - 1:
             assert row.ids == P.encode_text(row.text, words)
     assert P.encode(docs.where("doc_id = 99"), vocabulary).count() == 0
+
+
+def test_decodes_millions_of_ids_in_slices(vocabulary):
+    word = P.encode_text("some", P._WordIds(vocabulary))
+    ids = [word * n for n in (1, 3_000_000 // len(word), 0, 2, 900_000, 900_000)] + [None]
+    batch = pa.RecordBatch.from_pydict({"ids": pa.array(ids, pa.list_(pa.int32()))})
+    parts = list(P._decode_batches(vocabulary.texts)([batch.slice(1)]))
+    assert len(parts) > 2
+    decoded = [text for part in parts for text in part.column("decoded").to_pylist()]
+    assert decoded == [" ".join(["some"] * (len(x or ()) // len(word))) for x in ids[1:]]

@@ -39,19 +39,19 @@ WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 CHUNK_CHARS = 1 << 15
 SLICE_BYTES = 4 << 20
 IDS_AT_ONCE = 1 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 # An unknown character costs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 NEVER = -np.inf
-NO_BEGINNING = ()
+END = ""
 
 
 class Vocabulary(NamedTuple):
     name: str
     # Id and log probability of each piece.
     scores: dict[str, tuple[int, float]]
-    # The same for every beginning of a piece; those that are no pieces themselves have None.
-    beginnings: dict[str, tuple[int, float] | None]
+    # The pieces as a tree: each character leads to what can follow, and a piece's log probability is under END.
+    tree: dict
     byte_ids: list[int]
     texts: list[bytes]
     longest: int
@@ -77,9 +77,14 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         texts[i] = bytes([value])
     pieces = {model.id_to_piece(i): (i, float(s)) for i, s in zip(plain, scores, strict=True)}
     longest = max(map(len, pieces))
-    beginnings = {piece[:n]: None for piece in pieces for n in range(1, len(piece))}
+    tree: dict = {}
+    for piece, (_, score) in pieces.items():
+        node = tree
+        for character in piece:
+            node = node.setdefault(character, {})
+        node[END] = score
     unknown = float(scores.min()) - UNKNOWN_PENALTY
-    return Vocabulary(model_file, pieces, beginnings | pieces, byte_ids, texts, longest, unknown)
+    return Vocabulary(model_file, pieces, tree, byte_ids, texts, longest, unknown)
 
 
 def normalised(text: str | None) -> str:
@@ -89,23 +94,22 @@ def normalised(text: str | None) -> str:
 
 def best_scores(text: str, vocabulary: Vocabulary, entry: int = 0, last_start: int | None = None) -> tuple[list, list]:
     """For each end, the best score of ``text[entry:end]`` and where its last piece starts; none starts at ``last_start`` or later."""
-    n, scores = len(text), vocabulary.beginnings
+    n, tree, unknown = len(text), vocabulary.tree, vocabulary.unknown
     best, back = [NEVER] * (n + 1), [-1] * (n + 1)
     best[entry] = 0.0
     for start in range(entry, n if last_start is None else min(last_start, n)):
         so_far = best[start]
         if so_far == NEVER:
             continue
-        single = scores.get(text[start])
-        value = so_far + (single[1] if single else vocabulary.unknown)
-        if value > best[start + 1]:
-            best[start + 1], back[start + 1] = value, start
-        for end in range(start + 2, min(start + vocabulary.longest, n) + 1):
-            piece = scores.get(text[start:end], NO_BEGINNING)
-            if piece is NO_BEGINNING:
-                break
-            if piece and so_far + piece[1] > best[end]:
-                best[end], back[end] = so_far + piece[1], start
+        end, node = start + 1, tree.get(text[start])
+        value = so_far + (node.get(END, unknown) if node else unknown)
+        if value > best[end]:
+            best[end], back[end] = value, start
+        while node and end < n:
+            node = node.get(text[end])
+            end += 1
+            if node and END in node and so_far + node[END] > best[end]:
+                best[end], back[end] = so_far + node[END], start
     return best, back
 
 
@@ -290,17 +294,21 @@ def _encode_giants(docs: DataFrame, vocabulary: Vocabulary, schema: StructType)
     return rows.select(*[F.col(f"`{c}`") for c in schema.names if c != "ids"], ids)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", and_decode: bool = False) -> DataFrame:
     """Add ``ids`` to every row of ``docs``: the ids of the best cut of ``text`` into pieces.
 
     Null and empty texts have no ids, and equal texts have equal ones. Characters outside the
-    vocabulary become the ids of their bytes. An input column ``ids`` is replaced.
+    vocabulary become the ids of their bytes. An input column ``ids`` is replaced. With ``and_decode``,
+    the result is that of ``decode`` on these ids, made by the same tasks.
     """
     source = docs.drop("ids").withColumn("_text", F.col(text))
     schema = output_schema(source, "_text", ids=ArrayType(IntegerType()))
     giant = F.coalesce(F.length("_text") >= CHUNK_CHARS, F.lit(False))
-    plain = source.where(~giant).mapInArrow(_encode_batches(vocabulary), schema)
-    return plain.unionByName(_encode_giants(source.where(giant), vocabulary, schema))
+    giants = _encode_giants(source.where(giant), vocabulary, schema)
+    if not and_decode:
+        return source.where(~giant).mapInArrow(_encode_batches(vocabulary), schema).unionByName(giants)
+    there, back, whole = _encode_batches(vocabulary), _decode_batches(vocabulary.texts), decode(giants, vocabulary)
+    return source.where(~giant).mapInArrow(lambda batches: back(there(batches)), whole.schema).unionByName(whole)
 
 
 def _decode_batches(texts: list[bytes]):
@@ -343,7 +351,7 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
     expected = F.crc32(F.translate(F.coalesce("text", F.lit("")), BLANK, " "))
-    encoded = encode(docs.select("doc_id", "text", expected.alias("_crc32")), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
+    found = encode(docs.select("doc_id", "text", expected.alias("_crc32")), vocabulary, and_decode=True)
+    return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.crc32("decoded") == F.col("_crc32")).alias("exact")
     )

@@ -93,6 +93,8 @@ def test_tables_round_trip(spark, vocabulary):
         if row.doc_id < len(texts) - 1:
             assert row.ids == P.encode_text(row.text, words)
     assert P.encode(docs.where("doc_id = 99"), vocabulary).count() == 0
+    again = P.encode(docs.union(docs), vocabulary, and_decode=True).select("doc_id", "text", "ids", "decoded").collect()
+    assert sorted(again, key=str) == sorted(got, key=str)
 
 
 def test_decodes_millions_of_ids_in_slices(vocabulary):

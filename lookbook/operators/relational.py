@@ -58,6 +58,16 @@ def best_per_group(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
+    """``(key, est_quotes)``: values that hold at least ``share`` of all rows, with their row counts.
+
+    Counts combine map-side, so a value with many rows costs one small row per task. Null is a value like any other.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_quotes"))
+    total = df.agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col("est_quotes") / F.col("_rows") >= share).drop("_rows")
+
+
 def exclude_keys(df: DataFrame, excluded: DataFrame, on) -> DataFrame:
     """Drop rows whose key appears in ``excluded``: a left anti join.
 

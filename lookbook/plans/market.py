@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from lookbook.functions.columns import EQUIPMENT_TYPES, MICROS_PER_HOUR, utc_day, utc_hour_start
 from lookbook.operators.ordered import exact_median, previous_value
-from lookbook.operators.relational import best_per_group, broadcast_if_small
-from lookbook.operators.sketches import heavy_hitters
+from lookbook.operators.relational import best_per_group, broadcast_if_small, heavy_hitters
 from lookbook.plans.catalog import catalogue
 from lookbook.sources.tables import read_raw
 
@@ -279,9 +278,9 @@ def approx_distinct_items_per_day(spark: SparkSession, base_dir: str, rsd: float
     )
 
 
-def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Items carrying at least ``share`` of all quote rows, found in bounded memory."""
-    return heavy_hitters(read_raw(spark, base_dir, "quote_records"), "item_id", share, error)
+def heavy_hitter_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    """Items carrying at least ``share`` of all quote rows."""
+    return heavy_hitters(read_raw(spark, base_dir, "quote_records"), "item_id", share)
 
 
 def unknown_item_references(spark: SparkSession, base_dir: str) -> DataFrame:

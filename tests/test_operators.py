@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from lookbook.operators.batching import assign_batches, batch_key_lists, global_position
 from lookbook.operators.graph import connected_components
 from lookbook.operators.ordered import exact_median, previous_value, running_totals
-from lookbook.operators.relational import best_per_group, pair_with, remaining_in_order, upsert_by_key
-from lookbook.operators.sketches import heavy_hitters
+from lookbook.operators.relational import best_per_group, heavy_hitters, pair_with, remaining_in_order, upsert_by_key
 
 
 @pytest.mark.parametrize("n, sizes", [(250, [84, 83, 83]), (200, [67, 67, 66]), (0, [])])
@@ -100,7 +99,7 @@ def test_heavy_hitters_bounds(spark):
     df = spark.createDataFrame([(i,) for i in ids], "item_id long").repartition(6)
     n = len(ids)
     exact = Counter(ids)
-    got = {r.item_id: r.est_quotes for r in heavy_hitters(df, "item_id", 0.01, 0.0005).collect()}
+    got = {r.item_id: r.est_quotes for r in heavy_hitters(df, "item_id", 0.01).collect()}
     for item, count in exact.items():
         if count >= 0.01 * n:
             assert item in got

@@ -95,3 +95,31 @@ def running_totals(
     joined = rows.join(F.broadcast(materialize(carried, "carried")), same, "left")
     out = {c: add(F.col(f"running_{c}"), F.coalesce(f"_carried_{c}", F.lit(0))) for c, (_, add) in merged.items()}
     return joined.select(*df.columns, *[value.alias(f"running_{c}") for c, value in out.items()])
+
+
+def latest_before(
+    df: DataFrame, facts: DataFrame, key: str, time: str, facts_time: str, order: Sequence[Column], bucket_micros: int
+) -> DataFrame:
+    """Add ``_fact``: for each row of ``df``, the row of ``facts`` with the same ``key`` and the latest time not after its own.
+
+    Facts of equal time are told apart by ``order``: the one with the least values is taken. Rows without such
+    a fact, or with a null ``key``, stay and get null.
+
+    Both sides meet within buckets of ``bucket_micros`` of time, so a hot key spreads over many tasks. What a bucket
+    begins with comes from a summary with one row for each key and bucket.
+    """
+    columns = [c for c in facts.columns if c != key]
+    fact = F.struct(*columns)
+    facts = facts.where(F.col(key).isNotNull()).groupBy(key, F.unix_micros(facts_time).alias("_t")).agg(
+        F.min_by(fact, F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])).alias("_fact")
+    )
+    asked = df.select(key, F.unix_micros(time).alias("_t"), F.struct(*df.columns).alias("_row"))
+    both = facts.unionByName(asked, allowMissingColumns=True).withColumn("_bucket", F.floor(F.col("_t") / bucket_micros))
+    # At equal times facts come first, as their _row is null.
+    upto = Window.partitionBy(key, "_bucket").orderBy("_t", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = both.withColumn("_found", F.last("_fact", ignorenulls=True).over(upto)).where("_row is not null")
+    ends = both.groupBy(key, "_bucket").agg(F.max(F.when(F.col("_fact").isNotNull(), F.struct("_t", "_fact"))).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(key, "_bucket", F.last("_end", ignorenulls=True).over(earlier)["_fact"].alias("_carried"))
+    joined = within.drop("_fact").join(carried, [key, "_bucket"], "left")
+    return joined.select("_row.*", F.coalesce("_found", "_carried").alias("_fact"))

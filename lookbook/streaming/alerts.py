@@ -14,7 +14,8 @@ micro-batch:
    hour's last quote as the first row's predecessor;
 4. writes those sets to an upsert log that replaces a bucket's set.
 
-Work per batch is bounded by the hours the batch touches, so an item
+The summary is split into parts by item, and a micro-batch reads only the parts
+of its own items. Work per batch is bounded by the hours the batch touches, so an item
 carrying a large share of the feed never puts its whole history in one
 task, and retries are harmless: rows are de-duplicated on read and every
 log folder is named by its batch.
@@ -28,14 +29,15 @@ from pyspark.sql import functions as F
 from lookbook.functions.columns import MICROS_PER_HOUR
 from lookbook.plans.market import DROP_ALERT_DENOMINATOR, DROP_ALERT_NUMERATOR
 from lookbook.schemas import QUOTE_RECORDS
-from lookbook.streaming.feeds import read_feed, run_available
+from lookbook.streaming.feeds import FOLD_AFTER, fold_log, latest_by_key, read_feed, read_log, run_available, upsert_log_writer
 
 ROW_COLUMNS = ["item_id", "observed_at", "ingested_at", "sell_price"]
 ORDER = ["observed_at", "ingested_at", "sell_price"]
 ALERT_COLUMNS = ["item_id", "observed_at", "ingested_at", "prev_sell", "sell", "drop"]
 
-
 HOURS_PER_DAY = 24
+# Parts of the summary. Their numbers are the only thing that a micro-batch brings to the driver.
+PARTS = 64
 
 
 def _hour(ts="observed_at"):
@@ -51,6 +53,22 @@ def _latest_per_key(df: DataFrame, keys) -> DataFrame:
     return df.join(newest, [*keys, "batch"], "left_semi")
 
 
+def _part_of_item():
+    return F.pmod(F.xxhash64("item_id"), F.lit(PARTS)).cast("int")
+
+
+latest_hours = latest_by_key("item_id", "bucket")
+
+
+def latest_alerts(log: DataFrame) -> DataFrame:
+    return _latest_per_key(log, ["item_id", "bucket"])
+
+
+def read_summary(spark: SparkSession, path: str, parts: list[int], before: int) -> DataFrame:
+    """Last quote of every (item, hour) in some parts of the summary, as it was before a batch."""
+    return read_log(spark, path, lambda log: latest_hours(log.where(F.col("part").isin(parts))), before)
+
+
 def bucket_alerts(rows: DataFrame, carries: DataFrame) -> DataFrame:
     """Alerts of the rows of some (item, hour) buckets, given each bucket's carried predecessor."""
     within = Window.partitionBy("item_id", "bucket").orderBy(*ORDER)
@@ -92,9 +110,12 @@ def alert_batch_writer(root: str):
         stored = spark.read.parquet(rows_path)
         touched_rows = stored.join(touched, ["item_id", "day", "bucket"], "left_semi").distinct()
         summary = touched_rows.groupBy("item_id", "bucket").agg(F.max(F.struct(*ORDER)).alias("last"))
-        summary.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{summary_path}/batch={batch_id}")
+        split = summary.withColumn("part", _part_of_item()).repartition("part")
+        split.write.mode("overwrite").partitionBy("part").parquet(f"{summary_path}/batch={batch_id}")
 
-        current = _latest_per_key(spark.read.parquet(summary_path), ["item_id", "bucket"])
+        parts = [r.part for r in touched.select(_part_of_item().alias("part")).distinct().collect()]
+        items = touched.select("item_id").distinct()
+        current = read_summary(spark, summary_path, parts, batch_id + 1).join(items, "item_id", "left_semi")
         by_item = Window.partitionBy("item_id").orderBy("bucket")
         links = current.select(
             "item_id",
@@ -113,19 +134,20 @@ def alert_batch_writer(root: str):
         markers = redo.select("item_id", "bucket", *[F.lit(None).alias(c) for c in ALERT_COLUMNS[1:]])
         typed = alerts.select("item_id", "bucket", *ALERT_COLUMNS[1:])
         out = typed.unionByName(markers.select(*[F.col(c).cast(typed.schema[c].dataType) for c in typed.columns]))
-        out.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+        upsert_log_writer(alerts_path)(out, batch_id)
         new.unpersist()
 
     return write
 
 
-def run_drop_alerts(spark: SparkSession, feed_path: str, checkpoint: str, root: str) -> None:
+def run_drop_alerts(spark: SparkSession, feed_path: str, checkpoint: str, root: str, fold_after: int = FOLD_AFTER) -> None:
     """Process newly arrived feed files and update the alert tables under ``root``."""
     feed = read_feed(spark, feed_path, QUOTE_RECORDS)
     run_available(feed.writeStream.foreachBatch(alert_batch_writer(root)), checkpoint)
+    fold_log(spark, f"{root}/summary", latest_hours, fold_after, ["part"])
+    fold_log(spark, f"{root}/alerts", latest_alerts, fold_after)
 
 
 def read_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Current alerts: each (item, hour) bucket's most recently computed set."""
-    log = spark.read.parquet(f"{root}/alerts")
-    return _latest_per_key(log, ["item_id", "bucket"]).where(F.col("sell").isNotNull()).select(*ALERT_COLUMNS)
+    return read_log(spark, f"{root}/alerts", latest_alerts).where(F.col("sell").isNotNull()).select(*ALERT_COLUMNS)

@@ -18,7 +18,7 @@ from lookbook.plans.market import CURRENT_QUOTE_ORDER, complete_quotes
 from lookbook.schemas import QUOTE_RECORDS, WARDROBE_LISTINGS
 from lookbook.sources.storage import fresh_dir
 from lookbook.sources.tables import table_path
-from lookbook.streaming.feeds import read_feed, read_upsert_log, run_available, upsert_log_writer
+from lookbook.streaming.feeds import FOLD_AFTER, fold_log, latest_by_key, read_feed, read_log, run_available, upsert_log_writer
 
 
 def current_quotes_update(feed: DataFrame) -> DataFrame:
@@ -42,14 +42,15 @@ def current_quotes_update(feed: DataFrame) -> DataFrame:
     )
 
 
-def run_current_quotes(spark: SparkSession, feed_path: str, checkpoint: str, table: str) -> None:
+def run_current_quotes(spark: SparkSession, feed_path: str, checkpoint: str, table: str, fold_after: int = FOLD_AFTER) -> None:
     """Upsert newly arrived quotes into the current-quotes table at ``table``."""
     updates = current_quotes_update(read_feed(spark, feed_path, QUOTE_RECORDS))
     run_available(updates.writeStream.outputMode("update").foreachBatch(upsert_log_writer(table)), checkpoint)
+    fold_log(spark, table, latest_by_key("item_id"), fold_after)
 
 
 def read_current_quotes_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_upsert_log(spark, table, "item_id")
+    return read_log(spark, table, latest_by_key("item_id"))
 
 
 def hourly_windows(quotes: DataFrame) -> DataFrame:
@@ -60,30 +61,40 @@ def hourly_windows(quotes: DataFrame) -> DataFrame:
     return agg.select("item_id", F.col("window.start").alias("window_start"), "quotes", "min_sell", "max_buy")
 
 
-def run_hourly_windows(spark: SparkSession, feed_path: str, checkpoint: str, table: str) -> None:
+def run_hourly_windows(spark: SparkSession, feed_path: str, checkpoint: str, table: str, fold_after: int = FOLD_AFTER) -> None:
     """Store the windows of each micro-batch; rows may arrive however late, as no state is kept."""
     write = upsert_log_writer(table)
     feed = read_feed(spark, feed_path, QUOTE_RECORDS)
     run_available(feed.writeStream.foreachBatch(lambda batch, n: write(hourly_windows(batch), n)), checkpoint)
+    fold_log(spark, table, merge_windows, fold_after)
 
 
-def read_hourly_windows(spark: SparkSession, table: str) -> DataFrame:
-    """The windows of all micro-batches, merged."""
-    return spark.read.parquet(table).groupBy("item_id", "window_start").agg(
+def merge_windows(log: DataFrame) -> DataFrame:
+    return log.groupBy("item_id", "window_start").agg(
         F.sum("quotes").alias("quotes"), F.min("min_sell").alias("min_sell"), F.max("max_buy").alias("max_buy")
     )
 
 
-def run_dedup(spark: SparkSession, feed_path: str, checkpoint: str, table: str) -> None:
+def read_hourly_windows(spark: SparkSession, table: str) -> DataFrame:
+    """The windows of all micro-batches, merged."""
+    return read_log(spark, table, merge_windows)
+
+
+def run_dedup(spark: SparkSession, feed_path: str, checkpoint: str, table: str, fold_after: int = FOLD_AFTER) -> None:
     """Store the distinct rows of each micro-batch; rows may arrive however late, as no state is kept."""
     write = upsert_log_writer(table)
     feed = read_feed(spark, feed_path, QUOTE_RECORDS)
     run_available(feed.writeStream.foreachBatch(lambda batch, n: write(batch.distinct(), n)), checkpoint)
+    fold_log(spark, table, merge_repeats, fold_after)
+
+
+def merge_repeats(log: DataFrame) -> DataFrame:
+    return log.select(*QUOTE_RECORDS.names).distinct()
 
 
 def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
     """Each distinct feed row once, also if its copies came in different micro-batches."""
-    return spark.read.schema(QUOTE_RECORDS).parquet(table).select(*QUOTE_RECORDS.names).distinct()
+    return read_log(spark, table, merge_repeats)
 
 
 def wardrobe_latest_update(listings: DataFrame) -> DataFrame:
@@ -103,14 +114,50 @@ def wardrobe_latest_update(listings: DataFrame) -> DataFrame:
     )
 
 
-def run_wardrobe_latest(spark: SparkSession, feed_path: str, checkpoint: str, table: str) -> None:
+WARDROBE_KEY = ["account_id", "kind"]
+latest_wardrobes = latest_by_key(*WARDROBE_KEY)
+latest_ownership = latest_by_key(*WARDROBE_KEY, "id")
+
+
+def ownership_changes(latest: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``(account_id, kind, id, owned)``: ids that accounts gained or lost between two states of their listings."""
+    none = F.array().cast("array<long>")
+    before = earlier.select(*WARDROBE_KEY, F.col("owned_ids").alias("had")) if earlier is not None else None
+    both = latest.join(before, WARDROBE_KEY, "left") if before is not None else latest.withColumn("had", none)
+    had, has = F.coalesce("had", none), F.coalesce("owned_ids", none)
+    gained = both.select(*WARDROBE_KEY, F.explode(F.array_except(has, had)).alias("id"), F.lit(True).alias("owned"))
+    return gained.unionByName(both.select(*WARDROBE_KEY, F.explode(F.array_except(had, has)).alias("id"), F.lit(False).alias("owned")))
+
+
+def run_wardrobe_latest(spark: SparkSession, feed_path: str, checkpoint: str, table: str, fold_after: int = FOLD_AFTER) -> None:
+    """Keep two tables under ``table`` current: each account's latest listings, and the ids that it owns.
+
+    Of the ids, a micro-batch writes only those gained or lost since the batch before it. A retried batch is compared
+    with the same earlier state, so it writes the same changes again.
+    """
+    listings, ids = f"{table}/listings", f"{table}/ids"
+
+    def write(batch: DataFrame, number: int) -> None:
+        upsert_log_writer(listings)(batch, number)
+        now = batch.sparkSession.read.schema(batch.schema).parquet(f"{listings}/batch={number}")
+        changes = ownership_changes(now, read_log(batch.sparkSession, listings, latest_wardrobes, before=number))
+        upsert_log_writer(ids)(changes, number)
+
     updates = wardrobe_latest_update(read_feed(spark, feed_path, WARDROBE_LISTINGS))
-    run_available(updates.writeStream.outputMode("update").foreachBatch(upsert_log_writer(table)), checkpoint)
+    run_available(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    fold_log(spark, listings, latest_wardrobes, fold_after)
+    fold_log(spark, ids, latest_ownership, fold_after)
+
+
+def read_wardrobe_latest(spark: SparkSession, table: str) -> DataFrame:
+    """Each account's latest usable listing of either kind, with its number of failed fetches."""
+    latest = read_log(spark, f"{table}/listings", latest_wardrobes)
+    return latest.where(F.col("fetched_at").isNotNull()).select(*WARDROBE_KEY, "fetched_at", "ids", "failed_fetches")
 
 
-def owned_ids_table(latest: DataFrame) -> DataFrame:
-    """(account_id, kind, id) for each account's current owned ids."""
-    return latest.select("account_id", "kind", F.explode(F.array_distinct("owned_ids")).alias("id"))
+def read_owned_ids(spark: SparkSession, table: str) -> DataFrame:
+    """``(account_id, kind, id)``: what each account owns by its latest usable listings."""
+    return read_log(spark, f"{table}/ids", latest_ownership).where("owned").drop("owned")
 
 
 def _once(spark: SparkSession, purpose: str):
@@ -143,8 +190,7 @@ def stream_wardrobe_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest usable listing per account and kind, maintained by the streaming job."""
     checkpoint, table = _once(spark, "wardrobe-latest")
     run_wardrobe_latest(spark, table_path(base_dir, "wardrobe_listings"), checkpoint, table)
-    latest = read_upsert_log(spark, table, ["account_id", "kind"])
-    return latest.where(F.col("fetched_at").isNotNull()).select("account_id", "kind", "fetched_at", "ids", "failed_fetches")
+    return read_wardrobe_latest(spark, table)
 
 
 def stream_price_drop_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,41 +22,64 @@ from pyspark.sql import functions as F
 LICENCE_WORDS = [
     "licen", "copyright", "warrant", "rights reserved", "redistribut", "permission is hereby", "public domain",
     "creative commons", "apache.org", "gnu.org", "liable", "endorse or promote", "permission to use", "any later version",
-    "cc by", "cc-by", "cc0", "attribution-", "provided as is", "©", "c 19", "c 20",
+    "cc by", "cc-by", "cc0", "attribution-", "provided as is", "©", "c 19", "c 20", "gpl", "verbatim copies",
 ]
 VERSION = r"(?:version |v)?"
 # Words between two parts of one statement, without another licence or version among them.
 SAME = r"(?:(?!general public license|version \d)[^|])*?"
 
+# A short licence name is only taken for one inside an SPDX expression, or next to the word licence.
+# Java needs the length of what it looks back at, so each number of names before it is written out.
+SPDX_BEFORE = "|".join(r"[^ ]{1,40} (?:or|and|with) " * n for n in range(6))
+
+
+def _short(name: str) -> str:
+    beside = rf"\b{name} licen[cs]ed?\b|\blicen[cs]e(?:d under)?(?: the)? {name}\b"
+    return rf"{beside}|\b{name}\b(?<=spdx-license-identifier (?:{SPDX_BEFORE}){name})"
+
+
+def _gnu(name: str, words: str, short: str, versions: dict[str, str]) -> list[tuple[str, str]]:
+    """Sentences that name a GNU licence by its words or its short form, with and without later versions."""
+    later = r"(?:-or-later| or later| or any later version| or newer)"
+    found = []
+    for version, number in versions.items():
+        full, brief = rf"\b{words}general public license\b", rf"\b{short}[- ]?{VERSION}{number}"
+        found += [
+            (f"{name}-{version}-later", rf"{full}{SAME}\b{VERSION}{number}\b{SAME}\bany later version\b|{brief}{later}\b"),
+            (
+                f"{name}-{version}",
+                rf"{full}(?: as published by the free software foundation)?(?: either)? {VERSION}{number}\b|{brief}(?:-only)?(?![.\w])",
+            ),
+        ]
+    return [*found, (f"{name}-any", rf"\b{words}general public license\b|\b{short}\b")]
+
+
 # Name and pattern of each known sentence, most specific first. Patterns see
 # lower-case words with single blanks and without punctuation other than . - and ©
 # What a pattern has matched is replaced by its mark, which has a bar at either end,
 # so a general pattern finds only what no specific one has taken.
 SENTENCES = [
-    ("spdx-mit", r"spdx-license-identifier mit\b"),
-    ("spdx-apache-2.0", r"spdx-license-identifier apache-2\.0\b"),
-    ("spdx-bsd-3", r"spdx-license-identifier bsd-3-clause\b"),
-    ("spdx-bsd-2", r"spdx-license-identifier bsd-2-clause\b"),
-    ("spdx-gpl-3", r"spdx-license-identifier gpl-3\.0"),
-    ("spdx-gpl-2", r"spdx-license-identifier gpl-2\.0"),
+    ("mpl-secondary", r"\bmeans either the gnu general public license version 2\.0 the gnu lesser [^|]* or any later versions of those licenses\b"),
     ("cc-by-nc-sa", r"\b(?:cc[ -]by-nc-sa|attribution-noncommercial-sharealike)\b"),
     ("cc-by-nc-nd", r"\b(?:cc[ -]by-nc-nd|attribution-noncommercial-noderiv\w*)\b"),
     ("cc-by-nc", r"\b(?:cc[ -]by-nc|attribution-noncommercial)\b"),
     ("cc-by-sa", r"\b(?:cc[ -]by-sa|attribution-sharealike)\b"),
     ("cc-by-nd", r"\b(?:cc[ -]by-nd|attribution-noderiv\w*)\b"),
     ("cc-by", r"\b(?:cc[ -]by|creative commons attribution)\b"),
-    ("cc0", r"\b(?:cc0|dedicated to the public domain|released into the public domain)\b"),
-    ("apache-2.0", rf"\bapache license {VERSION}2\.0\b|apache\.org licenses license-2\.0"),
-    ("mpl-2.0", rf"\bmozilla public license {VERSION}2\.0\b"),
-    ("mit-name", r"\bmit license\b"),
-    ("agpl-3", rf"\baffero general public license(?: as published by the free software foundation)?(?: {VERSION}3| either {VERSION}3)?"),
-    ("lgpl", r"\b(?:lesser|library) general public license\b"),
-    ("gpl-3-later", rf"\bgeneral public license\b{SAME}\b{VERSION}3\b{SAME}\bany later version\b"),
-    ("gpl-2-later", rf"\bgeneral public license\b{SAME}\b{VERSION}2\b{SAME}\bany later version\b"),
-    ("gpl-3", rf"\bgeneral public license(?: as published by the free software foundation)?(?: either)? {VERSION}3\b"),
-    ("gpl-2", rf"\bgeneral public license(?: as published by the free software foundation)?(?: either)? {VERSION}2\b"),
-    ("gpl-any", r"\bgeneral public license\b"),
+    ("cc0", r"\bcc0(?:-1\.0)?\b|\bcreative commons zero\b"),
+    ("unlicense", r"\bfree and unencumbered software released into the public domain\b|\b(?:the )?unlicense\b"),
+    ("public-domain", r"\b(?:dedicated to|released into|placed in|is in) the public domain\b"),
+    ("isc-name", _short("isc")),
+    ("mit-name", _short("mit")),
+    ("bsd-3-name", r"\bbsd[- ]3[- ]clause\b|\b(?:3|three)[- ]clause bsd\b|\b(?:new|modified|revised) bsd license\b"),
+    ("bsd-2-name", r"\bbsd[- ]2[- ]clause\b|\b(?:2|two)[- ]clause bsd\b|\bsimplified bsd license\b"),
+    ("apache-2.0", rf"\bapache[- ]2\.0\b|\bapache license {VERSION}2(?:\.0)?(?![.\w])|apache\.org licenses license-2\.0"),
+    ("mpl-2.0", rf"\bmozilla public license {VERSION}2\.0\b|\bmpl[- ]?{VERSION}2\.0\b"),
+    *_gnu("agpl", "affero ", "agpl", {"3": r"3(?:\.0)?"}),
+    *_gnu("lgpl", "(?:lesser|library) ", "lgpl", {"3": r"3(?:\.0)?", "2.1": r"2\.1", "2": r"2(?:\.0)?(?!\.)"}),
+    *_gnu("gpl", "", "gpl", {"3": r"3(?:\.0)?", "2": r"2(?:\.0)?(?!\.)"}),
     ("gpl-or-later", r"\bor at your option any later version\b"),
+    ("verbatim", r"\bpermitted to copy and distribute verbatim copies of this license document\b"),
     ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software\b"),
     ("mit-notice", r"\bcopyright notice and this permission notice shall be included in all copies\b"),
     ("isc-grant", r"\bpermission to use copy modify and or distribute this software for any purpose\b"),
@@ -73,24 +96,41 @@ UNKNOWN = "unknown"
 
 # Licence and the sentence names that prove it, tried in this order. Each
 # name stands in a sequence like " mit-grant mit-notice warranty ".
+DOT = r"\."
 _END = r"(?: warranty| liability)*(?= )"
+GNU_LICENCES = [
+    ("agpl", "3", "AGPL-3.0"), ("lgpl", "3", "LGPL-3.0"), ("lgpl", "2.1", "LGPL-2.1"), ("lgpl", "2", "LGPL-2.0"),
+    ("gpl", "3", "GPL-3.0"), ("gpl", "2", "GPL-2.0"),
+]
+
+
+def _gnu_rules(name: str, version: str, licence: str) -> list[tuple[str, str]]:
+    exact = f"{name}-{version.replace('.', DOT)}"
+    return [
+        (f"{licence}-or-later", rf" (?:{exact}-later|{exact} gpl-or-later){_END}"),
+        (licence, rf" {exact}{_END}"),
+    ]
+
+
+# The full text of a GNU licence begins with its title and the leave to copy it. It names other
+# licences, also as examples, so all that follows of this family belongs to the text.
+_FULL_TEXT = r"(?: copyright)* verbatim(?: (?:a?gpl|lgpl|unknown|warranty|liability|copyright|public-domain)[^ ]*)*(?= )"
 RULES = [
+    *[(licence, f" {name}-{version.replace('.', DOT)}{_FULL_TEXT}") for name, version, licence in GNU_LICENCES],
     ("BSD-3-Clause", rf"(?: bsd-grant)?(?: bsd-source)(?: bsd-binary)(?: bsd-endorse){_END}"),
     ("BSD-2-Clause", rf"(?: bsd-grant)?(?: bsd-source)(?: bsd-binary){_END}"),
     ("MIT", rf"(?: mit-name)?(?: mit-grant)(?: mit-notice)?{_END}"),
-    ("ISC", rf" isc-grant{_END}"),
-    ("MIT", rf" (?:mit-name|spdx-mit){_END}"),
-    ("BSD-3-Clause", rf" spdx-bsd-3{_END}"),
-    ("BSD-2-Clause", rf" spdx-bsd-2{_END}"),
-    ("Apache-2.0", rf"(?: (?:apache-2\.0|spdx-apache-2\.0))+{_END}"),
-    ("MPL-2.0", rf" mpl-2\.0{_END}"),
-    ("AGPL-3.0", rf" agpl-3(?: gpl-or-later)?{_END}"),
-    ("LGPL", rf" lgpl(?: gpl-or-later)?{_END}"),
-    ("GPL-3.0-or-later", rf" (?:gpl-3-later|gpl-3 gpl-or-later){_END}"),
-    ("GPL-3.0", rf" (?:gpl-3|spdx-gpl-3){_END}"),
-    ("GPL-2.0-or-later", rf" (?:gpl-2-later|gpl-2 gpl-or-later){_END}"),
-    ("GPL-2.0", rf" (?:gpl-2|spdx-gpl-2){_END}"),
-    ("GPL", rf" gpl-any(?: gpl-or-later)?{_END}"),
+    ("ISC", rf"(?: isc-name)?(?: isc-grant){_END}"),
+    ("MIT", rf" mit-name{_END}"),
+    ("ISC", rf" isc-name{_END}"),
+    ("BSD-3-Clause", rf" bsd-3-name{_END}"),
+    ("BSD-2-Clause", rf" bsd-2-name{_END}"),
+    ("Apache-2.0", rf"(?: apache-2\.0)+{_END}"),
+    ("MPL-2.0", rf"(?: mpl-2\.0| mpl-secondary)+{_END}"),
+    *[rule for name, version, licence in GNU_LICENCES for rule in _gnu_rules(name, version, licence)],
+    *[(name.upper(), rf" {name}-any(?: gpl-or-later)?{_END}") for name in ("agpl", "lgpl", "gpl")],
+    ("Unlicense", rf"(?: unlicense)+{_END}"),
+    ("Public-Domain", rf"(?: public-domain)+{_END}"),
     *[(f"CC-{name.upper()}", f" cc-{name}(?= )") for name in ("by-nc-sa", "by-nc-nd", "by-nc", "by-sa", "by-nd", "by")],
     ("CC0-1.0", r" cc0(?= )"),
     ("All-Rights-Reserved", r"(?: copyright)* all-rights(?= )"),
@@ -105,7 +145,9 @@ COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|%+)+"
 
 
 def _normalised(sentence: Column) -> Column:
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.©-]+", " ")
+    # A plus sign after a version stands for later ones.
+    later = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", "-or-later")
+    plain = F.regexp_replace(later, r"[^\p{L}\p{N}.©-]+", " ")
     return F.trim(F.regexp_replace(plain, r"\.(?= |$)", ""))
 
 

@@ -33,7 +33,14 @@ CHARS_PER_MARK = 25
 MAX_BOILERPLATE_CHARS = 200
 
 RUNNING_TEXT = rf"^{SPACE}*(?:{FILLED}+{SPACE}+){{{MIN_OPEN_WORDS - 1}}}{FILLED}"
-SENTENCE_ENDS = list(".!?:;…。！？)]\"'”’»")
+# Scripts written without blanks between words: their running text is a long unbroken run of letters instead.
+# The lengths are those of about MIN_OPEN_WORDS words.
+UNSPACED_TEXT = (
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}、，]{16}"
+    r"|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]{30}"
+)
+# Marks that close a sentence, in Latin and other scripts, and quotes and brackets that may follow them.
+SENTENCE_ENDS = list(".!?:;…" "。！？．｡：；" "।॥" "؟۔؛" "։" "።፧" "។៕" "။" "།" ")]\"'”’»" "」』）】》")
 BOILERPLATE = (
     r"\b(?:accept all cookies|we use cookies|enable javascript|javascript is (?:disabled|required)|"
     r"all rights reserved|terms of (?:use|service)|privacy policy|click here to|sign up for our newsletter|"
@@ -48,7 +55,7 @@ def line_passes(line: Column, symbols_in_text: Column) -> Column:
     noisy = (symbols_in_text >= MIN_MARKS) & (marks >= MIN_MARKS) & (F.length(line) < CHARS_PER_MARK * marks)
     boilerplate = (F.length(line) <= MAX_BOILERPLATE_CHARS) & F.lower(line).rlike(BOILERPLATE)
     closed = F.rtrim(line, F.lit(WHITE)).substr(-1, 1).isin(SENTENCE_ENDS)
-    return (closed | line.rlike(RUNNING_TEXT)) & ~noisy & ~boilerplate
+    return (closed | line.rlike(RUNNING_TEXT) | line.rlike(UNSPACED_TEXT)) & ~noisy & ~boilerplate
 
 
 def _window_hashes(words_of_text: Column) -> Column:

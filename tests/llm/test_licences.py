@@ -1,5 +1,8 @@
 """Licence recognition on short notices and on texts without any."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from lookbook.llm.licences import find_licences
@@ -45,6 +48,22 @@ CASES = {
     "Under the GNU Lesser General Public License or CC BY-SA 4.0": ["LGPL", "CC-BY-SA"],
     LISTED: ["BSD-2-Clause"],
     LISTED + "\n* Neither name may be used to endorse or promote products derived from this": ["BSD-3-Clause"],
+    "SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+    "SPDX-License-Identifier: ISC": ["ISC"],
+    "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+    "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT\nint main;": ["MIT", "Apache-2.0"],
+    "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+    "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+    "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+    "Released under the GPLv3.": ["GPL-3.0"],
+    "Licensed under the Apache 2.0 license.": ["Apache-2.0"],
+    "This project is MIT licensed.": ["MIT"],
+    "License: MIT": ["MIT"],
+    "Licensed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "The text was released into the public domain.": ["Public-Domain"],
+    "Under the GNU Lesser General Public License, version 2.1 or (at your option) any later version.": ["LGPL-2.1-or-later"],
     "The driver lost the licence after the race.": [],
     "Plain words, nothing else.": [],
     "": [],
@@ -60,6 +79,17 @@ def test_licences_of_notices(spark):
         assert got[i] == (expected, bool(expected)), text
 
 
+FULL_TEXTS = Path("/usr/share/common-licenses")
+OWN = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+
+
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="no licence texts on this machine")
+def test_full_texts_give_their_own_licence(spark):
+    rows = [(name, (FULL_TEXTS / name).read_text()) for name in OWN if (FULL_TEXTS / name).exists()]
+    found = find_licences(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert {r.name: r.licences for r in found} == {name: [OWN[name]] for name, _ in rows}
+
+
 def test_unknown_wording_is_reported(spark):
     docs = spark.createDataFrame([(1, "Use of this copyright work needs a letter.")], "doc_id long, text string")
     row = find_licences(docs).first()

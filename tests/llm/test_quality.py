@@ -48,6 +48,23 @@ def test_menus_go_and_prose_stays(spark):
     assert not menus.kept and not menus.base_failed
 
 
+# Made-up pages: a sentence and a menu in one script each. The last two leave out closing marks.
+SCRIPTS = {
+    "hi": ("नदी रात में ऊपर आ गई।", "मुखपृष्ठ समाचार खेल संपर्क"),
+    "ar": ("هل وصل القارب قبل الفجر؟", "الرئيسية الأخبار الرياضة اتصل"),
+    "ur": ("دریا رات کو چڑھ گیا۔", "صفحہ خبریں کھیل رابطہ"),
+    "zh": ("河水在夜里上涨。", "首页 新闻 体育 联系我们"),
+    "ja": ("川の水は夜のうちに増えて町の人々は舟を上の岸へ移した", "ホーム ニュース スポーツ"),
+    "th": ("แม่น้ำสูงขึ้นในตอนกลางคืนและชาวเมืองย้ายเรือไปที่ฝั่งด้านบน", "หน้าแรก ข่าว กีฬา ติดต่อเรา"),
+}
+
+
+def test_sentences_of_every_script_stay_and_menus_go(spark):
+    rows = [(lang, f"{menu}\n{sentence}\n{menu}") for lang, (sentence, menu) in SCRIPTS.items()]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert {r.lang: r.clean_text for r in judge_documents(docs).collect()} == {lang: s for lang, (s, _) in SCRIPTS.items()}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert judge_documents(docs).where(F.col("kept")).count() == 0

@@ -14,6 +14,8 @@ from lookbook.functions.columns import escape_markup, flag_untradeable
 from lookbook.functions.text import name_key
 from lookbook.operators.graph import connected_components, with_component_size
 from lookbook.operators.relational import best_per_group
+from lookbook.sources.snapshots import publish_snapshot, read_current
+from lookbook.sources.storage import fresh_dir
 from lookbook.sources.tables import read_raw
 
 # Fields a catalogue record must carry; a record missing any is invalid.
@@ -149,9 +151,16 @@ def build_history(records: DataFrame) -> DataFrame:
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def store_history(records: DataFrame, root: str) -> str:
+    """Write the history of ``records`` as the next snapshot of the table at ``root``; return its path."""
+    return publish_snapshot(build_history(records), root)
+
+
 def catalog_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Versioned history of catalogue attributes with validity intervals."""
-    return build_history(read_raw(spark, base_dir, "item_records"))
+    """Versioned history of catalogue attributes with validity intervals, written as a table and read back."""
+    root = fresh_dir(spark, "catalogue-history")
+    store_history(read_raw(spark, base_dir, "item_records"), root)
+    return read_current(spark, root)
 
 
 # Attributes watched by catalogue change alerts.

@@ -39,7 +39,7 @@ WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 CHUNK_CHARS = 1 << 15
 SLICE_BYTES = 4 << 20
 IDS_AT_ONCE = 1 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 # An unknown character costs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 NEVER = -np.inf
@@ -136,17 +136,6 @@ class _WordIds(dict):
         return found
 
 
-_KEPT: dict[str, _WordIds] = {}
-
-
-def _worker_words(vocabulary: Vocabulary) -> _WordIds:
-    """The word ids that this worker process keeps from task to task, for one vocabulary at a time."""
-    if vocabulary.name not in _KEPT:
-        _KEPT.clear()
-        _KEPT[vocabulary.name] = _WordIds(vocabulary)
-    return _KEPT[vocabulary.name]
-
-
 def packed_ids(text: str, words: _WordIds) -> bytes:
     """Ids of a text with visible blanks, which begins and ends with whole words."""
     return b"".join([words[word] for word in WORD.findall(text)])
@@ -218,7 +207,7 @@ def encode_chunk(text: str, size: int, entry: int, leave: int, words: _WordIds)
 
 def _encode_batches(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _worker_words(vocabulary)
+        words = _WordIds(vocabulary)
         for part in sliced(batches, "_text", SLICE_BYTES):
             found = [packed_ids(normalised(text), words) for text in part.column("_text").to_pylist()]
             values = np.frombuffer(b"".join(found), np.int32)
@@ -267,7 +256,7 @@ def _states_of_text(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _trace_batches(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _worker_words(vocabulary)
+        words = _WordIds(vocabulary)
         for batch in sliced(batches, "_chunk", SLICE_BYTES):
             columns = [batch.column(c).to_pylist() for c in ("_chunk", "_size", "_entry", "_leave")]
             found = [encode_chunk(*row, words) for row in zip(*columns, strict=True)]

@@ -7,29 +7,37 @@ whole item by Myers' bit-parallel edit distance. Very short items are searched
 as they are, as whole words, and their matches are marked.
 
 Documents are never shuffled. Test items travel to the tasks in blocks of
-bounded size, so a larger benchmark takes more passes, not more memory.
+bounded size. A task searches a pile of texts for one block after the other, so a
+larger benchmark takes more time, not more memory.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from lookbook.llm.arrow import output_schema, sliced, with_columns
+from lookbook.sources.storage import materialize
 
 # One edit is allowed for this many characters.
 CHARS_PER_EDIT = 16
 # Shorter items may be everyday phrases: they allow no edit, and their matches are marked as short.
 MIN_CHARS = 24
-# Expected text of the items searched for in one pass.
+# Expected text of the items that are searched for at once.
 BLOCK_BYTES = 2 << 20
+# Blocks that one job sends to its tasks. Beyond them, the documents found so far are written for the next job.
+BLOCKS_PER_JOB = 32
 SLICE_BYTES = 4 << 20
+# Text that a task holds while it goes through several blocks.
+PILE_BYTES = 32 << 20
 MATCH = "struct<item_id:{0},distance:int,start:int,length:int,short:boolean>"
 
 
@@ -115,16 +123,36 @@ class Finder:
         ]
 
 
-def _match_batches(items: dict[str, list], kind: pa.DataType):
+def _match_batches(blocks: list[Broadcast], kind: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = Finder(items)
-        for part in sliced(batches, "text", SLICE_BYTES):
-            found = [finder.matches(normalised(text)) for text in part.column("text").to_pylist()]
+        only = Finder(blocks[0].value) if len(blocks) == 1 else None
+        for part in sliced(batches, "text", SLICE_BYTES if only else PILE_BYTES):
+            texts = [normalised(text) for text in part.column("text").to_pylist()]
+            found: list[list] = [[] for _ in texts]
+            for block in blocks:
+                finder = only or Finder(block.value)
+                for matches, text in zip(found, texts, strict=True):
+                    matches += finder.matches(text)
+                del finder
             yield with_columns(part, "", _found=pa.array(found, kind))
 
     return run
 
 
+def _blocks(items: DataFrame) -> Iterator[dict[str, list]]:
+    """Item ids by normalised text, about BLOCK_BYTES of text at a time."""
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = size // BLOCK_BYTES + 1
+    for number in range(count):
+        block = defaultdict(list)
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == number).select("item_id", "text").distinct()
+        for row in rows.collect():
+            if text := normalised(row.text):
+                block[text].append(row.item_id)
+        if block:
+            yield dict(block)
+
+
 def match_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``matches`` to every row of ``docs``: the items of ``items`` (item_id, text) that its ``text`` holds.
 
@@ -136,20 +164,14 @@ def match_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     documents are matched alike. An input column ``matches`` is replaced.
     """
     kind = f"array<{MATCH.format(items.schema['item_id'].dataType.simpleString())}>"
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = size // BLOCK_BYTES + 1
     out = docs.drop("matches").withColumn("matches", F.array().cast(kind))
-    for number in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).select("item_id", "text").distinct()
-        block = defaultdict(list)
-        for row in rows.collect():
-            if text := normalised(row.text):
-                block[text].append(row.item_id)
-        if block:
-            matches = out.schema["matches"].dataType
-            schema = output_schema(out, _found=matches)
-            found = out.mapInArrow(_match_batches(dict(block), to_arrow_type(matches)), schema)
-            out = found.withColumn("matches", F.concat("matches", "_found")).drop("_found")
+    matches = out.schema["matches"].dataType
+    schema = output_schema(out, _found=matches)
+    context, blocks, first = docs.sparkSession.sparkContext, _blocks(items), True
+    while sent := [context.broadcast(block) for block in islice(blocks, BLOCKS_PER_JOB)]:
+        source = out if first else materialize(out, "matched")
+        found = source.mapInArrow(_match_batches(sent, to_arrow_type(matches)), schema)
+        out, first = found.withColumn("matches", F.concat("matches", "_found")).drop("_found"), False
     return out
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+from lookbook.llm import decontamination
 from lookbook.llm.decontamination import Pattern, match_items
 
 
@@ -60,6 +61,28 @@ def test_short_items_are_found_as_whole_words(spark):
     assert found == {(0, 1, 0, 10, True), (3, 2, 0, 11, True)}
 
 
+def test_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [(i, "".join(rng.choices("abcdefgh ", k=200)).strip()) for i in range(40)]
+    docs = [(i, f"before {items[i][1]} and {items[(i + 7) % 40][1]} after") for i in range(40)] + [(99, None)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+
+    def found():
+        matched = match_items(frame, bench)
+        steps = matched._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+        rows = matched.collect()
+        assert len(rows) == len(docs)
+        return steps, {(r.doc_id, *m) for r in rows for m in r.matches}
+
+    _, expected = found()
+    assert {(d, i) for d, i, *_ in expected} == {(d, i) for d in range(40) for i in (d, (d + 7) % 40)}
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1000)
+    assert found() == (1, expected)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_JOB", 3)
+    assert found() == (1, expected)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")

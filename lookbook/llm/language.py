@@ -36,7 +36,9 @@ KMEANS_ROUNDS = 10
 LENGTHS = (8, 32, 128, 512, 2048)
 # It is rejected when its cosine is below this share of the one that all but the lowest twentieth of them reach.
 REJECT_SHARE, LOWEST = 0.55, 0.05
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+# Each row of counts has FEATURES numbers, so few are made at a time.
+ROWS_AT_ONCE = 256
 
 # Letters in lower case; other ASCII characters count as one blank.
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -69,17 +71,19 @@ def ngram_counts(texts: pa.Array) -> np.ndarray:
     return out.reshape(-1, FEATURES)
 
 
-def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    scaled = np.log1p(counts) * weights
-    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
+def _to_vectors(logs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Turn the logarithms of counts into unit vectors, in place."""
+    logs *= weights
+    logs /= np.maximum(np.sqrt(np.einsum("ij,ij->i", logs, logs)), 1e-9)[:, None]
+    return logs
 
 
 def _cosines(texts: pa.Array, weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Cosine of each text and each centroid."""
     out = np.zeros((len(texts), len(centroids)), np.float32)
-    # Few rows at a time keep the matrix of counts small.
-    for a in range(0, len(texts), 2048):
-        out[a : a + 2048] = _vectors(ngram_counts(texts.slice(a, 2048)), weights) @ centroids.T
+    for a in range(0, len(texts), ROWS_AT_ONCE):
+        logs = np.log1p(ngram_counts(texts.slice(a, ROWS_AT_ONCE)))
+        out[a : a + ROWS_AT_ONCE] = _to_vectors(logs, weights) @ centroids.T
     return out
 
 
@@ -107,19 +111,22 @@ def _clusters(vectors: np.ndarray) -> np.ndarray:
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    languages, counts, starts = [], [], []
+    languages, vectors, starts, seen = [], [], [], np.zeros(FEATURES)
     for part in sliced(batches, "text", SLICE_BYTES):
-        languages += part.column("lang").to_pylist()
-        counts.append(ngram_counts(part.column("text")))
+        languages.append(np.array(part.column("lang").to_pylist()))
+        vectors.append(np.log1p(ngram_counts(part.column("text"))))
+        seen += (vectors[-1] > 0).sum(axis=0)
         starts.append(pc.utf8_slice_codeunits(part.column("text"), 0, LENGTHS[-1]))
     if not languages:
         return
-    counts, languages = np.concatenate(counts), np.array(languages)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors = _vectors(counts, weights)
+    parts = list(zip(languages, vectors, strict=True))
+    languages = np.concatenate(languages)
+    weights = np.log((1 + len(languages)) / (1 + seen)).astype(np.float32) + 1
+    for part in vectors:
+        _to_vectors(part, weights)
     names, centers = [], []
     for language in sorted(set(languages)):
-        found = _clusters(vectors[languages == language])
+        found = _clusters(np.concatenate([rows[of == language] for of, rows in parts]))
         names += [language] * len(found)
         centers.append(found)
     centers = np.concatenate(centers)

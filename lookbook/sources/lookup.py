@@ -1,7 +1,7 @@
 """Batched lookups against an outside service, run on the executors.
 
 Each row of the batch table is one request: a batch number and its key
-list. The caller's ``fetch(batch: int, keys: str) -> (status, body)`` runs
+list. The caller's ``fetch(batch: int, request: str) -> (status, body)`` runs
 inside the Python workers, so lookups proceed in parallel across tasks; the
 number of partitions bounds the concurrency against the service. ``fetch``
 must be idempotent, because task retries and repeated actions can call it
@@ -23,21 +23,23 @@ def batched_lookup(
     batches: DataFrame,
     fetch: Callable[[int, str], tuple[int, str]],
     concurrency: int = 8,
-    keys_col: str = "ids",
+    request_col: str = "ids",
 ) -> DataFrame:
     """Call ``fetch`` once per batch and return the answers in the shape of landed lookup responses.
 
+    ``fetch`` gets the batch's key list, or the text in ``request_col`` if the service expects another form.
     A failed request is an answer too: it keeps its row, with the status that it got.
     """
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             statuses, bodies = [], []
-            for batch, keys in zip(part["batch"], part[keys_col], strict=True):
-                status, body = fetch(int(batch), keys)
+            for batch, request in zip(part["batch"], part["_request"], strict=True):
+                status, body = fetch(int(batch), request)
                 statuses.append(int(status))
                 bodies.append(body)
-            yield pd.DataFrame({"batch_id": part["batch"], "status": statuses, "ids": part[keys_col], "body": bodies})
+            yield pd.DataFrame({"batch_id": part["batch"], "status": statuses, "ids": part["ids"], "body": bodies})
 
-    answers = batches.select("batch", keys_col).repartition(concurrency, "batch").mapInPandas(run, LOOKUP_ANSWERS)
+    requests = batches.select("batch", "ids", F.col(request_col).alias("_request"))
+    answers = requests.repartition(concurrency, "batch").mapInPandas(run, LOOKUP_ANSWERS)
     return answers.select("batch_id", F.current_timestamp().alias("requested_at"), "status", "ids", "body")

@@ -32,7 +32,7 @@ from lookbook.llm.arrow import lists, sliced
 from lookbook.llm.shingles import word_hashes, word_tails
 from lookbook.sources.storage import materialize
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 STATES = 8
 OWN_CLASSES = 2048
 TAIL_CLASSES = 1024
@@ -41,7 +41,7 @@ CLASSES = END_CLASS + 1
 # Emits nothing: fills up stretches behind the end of a document.
 FILLER = CLASSES
 STRETCH = 64
-STRETCHES_AT_ONCE = 4096
+STRETCHES_AT_ONCE = 2048
 # Documents with more stretches are cut at them, and each stretch becomes a matrix.
 STRETCHES_IN_TURN = 64
 PASSES = 7
@@ -66,11 +66,25 @@ class Model(NamedTuple):
     emits: np.ndarray
 
 
+def _planes(codes: np.ndarray) -> bytes:
+    """Codes as all their lowest bytes, then all the next ones, and so on: small codes leave long runs of zeros, which compress."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 33
     for part in sliced(batches, "text", BLOCK_BYTES):
         hashed = word_hashes(part.column("text"))
         words, first, codes = np.unique(hashed.values, return_index=True, return_inverse=True)
+        # The most frequent word gets code 0.
+        order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+        code = np.empty(len(words), np.int32)
+        code[order] = np.arange(len(words), dtype=np.int32)
+        words, first, codes = words[order], first[order], code[codes]
         training = ~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         counts = np.bincount(codes[training[hashed.rows()]], minlength=len(words))
         tails = word_tails(part.column("text"))[first] * 2654435761 % (1 << 32) * TAIL_CLASSES >> 32
@@ -81,7 +95,7 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 pa.array([block]),
                 *[pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(c)) for c in ("doc_id", "held_out")],
                 lists(hashed.ends.astype(np.int64), np.array([part.num_rows])),
-                pa.array([codes.astype(np.int32).tobytes()], pa.large_binary()).cast(pa.binary()),
+                pa.array([_planes(codes)], pa.binary()),
                 lists(words.view(np.int64), one),
                 lists(tails.astype(np.int32), one),
                 lists(counts.astype(np.int64), one),
@@ -132,7 +146,7 @@ def _sequence_batches(total: Words):
                     own, 0.0, np.log10((counts + 1) / (total.class_tokens[classes] + total.class_words[classes] + 1))
                 )
                 scale = np.log10(total.tokens + total.distinct + 1)
-                codes = np.frombuffer(row["codes"][0].as_buffer(), np.int32)
+                codes = _from_planes(row["codes"][0].as_buffer())
                 ends = flat["ends"].to_numpy(zero_copy_only=False)
 
                 def per_document(values: np.ndarray, codes=codes, ends=ends) -> np.ndarray:

@@ -3,10 +3,13 @@
 import itertools
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +117,18 @@ def test_documents_beat_word_frequencies(spark, data_dir):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert M.score_documents(docs).count() == 0
+
+
+def test_blocks_of_words_stay_small_in_memory(monkeypatch):
+    monkeypatch.setattr(M, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    numbers = np.random.default_rng(3).integers(0, 50_000, (400, 7_000)).astype(str)
+    # Made-up texts of random numbers, about 16 MB in all.
+    docs = pa.record_batch({"doc_id": np.arange(400), "text": [" ".join(n) for n in numbers], "held_out": np.zeros(400, bool)})
+    tracemalloc.start()
+    blocks = list(M._block_batches(iter([docs])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(b["doc_ids"][0]) for b in blocks) == 400 and peak < 171e6
+    words = M.word_hashes(docs["text"]).values
+    spelled = [b["words"].flatten().to_numpy()[M._from_planes(b["codes"][0].as_buffer())] for b in blocks]
+    assert (np.concatenate(spelled) == words.view(np.int64)).all()

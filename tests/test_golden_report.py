@@ -130,3 +130,14 @@ def test_offers_without_any_price_are_left_out(spark, base):
     lines = requests.filtered_unlocks(stored).collect()
     # Only items 1 and 9 have stored prices.
     assert [(r.position, r.id) for r in sorted(lines)] == [(1, 9), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("budget", "expected"), [(0, (1, 0, 4)), (9_999, (2, 5000, 3)), (10_000, (3, 10000, 2)), (25_000, (4, 25000, 1)), (10**9, (5, 50000, 0))]
+)
+def test_budget_plan_lists_no_lines(spark, base, monkeypatch, budget, expected):
+    def listed(*args, **kwargs):
+        raise AssertionError("a plan for each account must not list its lines")
+
+    monkeypatch.setattr(report, "remaining_in_order", listed)
+    assert [tuple(r) for r in report.budget_plan_by_account(spark, base, budget).collect()] == [(ACCOUNT, *expected)]

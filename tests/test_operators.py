@@ -160,3 +160,14 @@ def test_remaining_in_order(spark, max_rows, lists):
         left = sorted((p or 0, v) for s, v, p in offered if s == shop and (owner, v) not in held)
         expected |= {(owner, shop, i + 1, v) for i, (_, v) in enumerate(left)}
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+@pytest.mark.parametrize("max_rows", [1000, 5])
+def test_first_remaining_are_found_near_the_top(spark, max_rows):
+    held = [(1, v) for v in range(12)] + [(2, 1)] * 2 + [(3, v) for v in range(20)]
+    got = remaining_in_order(
+        spark.range(1, 5).toDF("owner"), spark.range(20).toDF("v"), spark.createDataFrame(held, "owner long, v long"),
+        "owner", "v", ["v"], max_rows=max_rows, first=3,
+    ).collect()
+    assert {tuple(r) for r in got} == {(1, i + 1, 12 + i) for i in range(3)} | {(2, 1, 0), (2, 2, 2), (2, 3, 3)} | {(4, i + 1, i) for i in range(3)}
+    assert len(got) == 9

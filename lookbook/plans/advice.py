@@ -70,9 +70,10 @@ def alert_new_lows(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = read_raw(spark, base_dir, "quote_records")
     lows = materialize(new_lows(item_looks(w.items), quotes, WEEK_START, WEEK_END, DAYS_BEFORE), "new-lows")
     held = w.blocked_looks().select("account_id", look_code(F.col("kind"), F.col("look")).alias("code"))
-    missed = remaining_in_order(w.accounts(), lows.select("code"), held, "account_id", "code", ["code"])
+    # Rows of a look come together, so stored files hold the look once and only the account for each row.
+    missed = remaining_in_order(lows, w.accounts(), held, "code", "account_id", ["account_id"])
     mini = F.col("code") < 0
-    return missed.join(broadcast_if_small(lows, stored=True), "code").select(
+    return missed.select(
         "account_id",
         F.when(mini, "mini").otherwise("skin").alias("kind"),
         F.when(mini, -1 - F.col("code")).otherwise(F.col("code")).alias("look"),

@@ -5,6 +5,8 @@ import pytest
 
 from fixtures import ACCOUNT, write_fixture
 from lookbook.operators.together import remaining_together
+from lookbook.plans import requests
+from lookbook.plans.report import Market
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +42,13 @@ def test_remaining_together(spark, lists):
     # All owners of a value follow each other.
     keys = [(r.kind if lists else "a", r.value) for r in got]
     assert 1 + sum(a != b for a, b in zip(keys, keys[1:])) == len(set(keys))
+
+
+def test_caps_share_a_filter_set(spark, base):
+    rows = [(n, ACCOUNT, "Armor,Weapon", None, None, cap, "raw") for n, cap in enumerate([None, 0, 5000, 25000])]
+    asked = spark.createDataFrame(rows, "request_id long, account_id long, types string, rarities string, max_buy long, max_sell long, style string")
+    market = Market(spark, base)
+    reqs, _ = requests.matched_filters(market, asked)
+    assert reqs.select("_set").distinct().count() == 1
+    lines = requests.request_lines(market, asked).groupBy("request_id").count().collect()
+    assert {r.request_id: r["count"] for r in lines} == {0: 2, 1: 1, 2: 1, 3: 2}

@@ -44,6 +44,17 @@ def test_remaining_together(spark, lists):
     assert 1 + sum(a != b for a, b in zip(keys, keys[1:])) == len(set(keys))
 
 
+def test_request_totals_list_no_lines(spark, base, monkeypatch):
+    def listed(*args, **kwargs):
+        raise AssertionError("lines were listed")
+
+    monkeypatch.setattr(requests, "request_lines", listed)
+    totals = requests.report_totals_by_request(spark, base).where("request_id in (100, 102, 105)").collect()
+    assert {(t.request_id, t.lines, t.total_buy, t.total_sell) for t in totals} == {
+        (100, 5, 35501, 50000), (102, 3, 6501, 10000), (105, 2, 24500, 30000)
+    }
+
+
 def test_caps_share_a_filter_set(spark, base):
     rows = [(n, ACCOUNT, "Armor,Weapon", None, None, cap, "raw") for n, cap in enumerate([None, 0, 5000, 25000])]
     asked = spark.createDataFrame(rows, "request_id long, account_id long, types string, rarities string, max_buy long, max_sell long, style string")

@@ -63,3 +63,11 @@ def test_caps_share_a_filter_set(spark, base):
     assert reqs.select("_set").distinct().count() == 1
     lines = requests.request_lines(market, asked).groupBy("request_id").count().collect()
     assert {r.request_id: r["count"] for r in lines} == {0: 2, 1: 1, 2: 1, 3: 2}
+
+
+def test_pages_store_no_lines(spark, base, monkeypatch):
+    stored, materialize = [], requests.materialize
+    monkeypatch.setattr(requests, "materialize", lambda df, purpose: stored.append(df.columns) or materialize(df, purpose))
+    pages = requests.render_report(spark, base)
+    assert not any("position" in columns for columns in stored)
+    assert pages.where("request_id = 108").count() == 7

@@ -1,5 +1,6 @@
 """Jobs that move large tables between tasks no more often than they need to."""
 
+import datetime as dt
 
 import pytest
 
@@ -7,6 +8,7 @@ from fixtures import ACCOUNT, write_fixture
 from lookbook.operators.together import remaining_together
 from lookbook.plans import requests
 from lookbook.plans.report import Market
+from lookbook.schemas import WARDROBE_LISTINGS
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,12 @@ def test_pages_store_no_lines(spark, base, monkeypatch):
     pages = requests.render_report(spark, base)
     assert not any("position" in columns for columns in stored)
     assert pages.where("request_id = 108").count() == 7
+
+
+def test_filtered_report_keeps_looks_together(spark, tmp_path):
+    folder = write_fixture(spark, str(tmp_path))
+    t = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
+    listings = spark.createDataFrame([(a, "skins", t, 200, "[20]") for a in range(2, 40)], WARDROBE_LISTINGS)
+    listings.write.mode("append").parquet(f"{folder}/wardrobe_listings.parquet")
+    ids = [r.id for r in requests.filtered_unlocks(Market(spark, folder)).collect()]
+    assert 1 + sum(a != b for a, b in zip(ids, ids[1:])) == len(set(ids)) > 1

@@ -2,14 +2,14 @@
 
 Every account that misses a look wants one unit of it. A look's units are ranked
 by price, its accounts by id, and equal ranks meet. Offers stay ranges of ranks
-however many units they hold, and a look's accounts are listed only as far as
-its units reach. So the work follows the units handed out and the wardrobes, not
-all pairs of accounts and looks.
+however many units they hold, and so do the accounts between two that have the
+look. Only accounts that get a unit are listed. So the work follows the units handed
+out and the wardrobes, not all pairs of accounts and looks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lookbook.operators.batching import global_position
@@ -45,18 +45,20 @@ def allocate(w: Wardrobes, quotes: DataFrame) -> DataFrame:
 
     supply = offers.groupBy(*LOOK).agg(F.max("last").alias("units"))
     blocked = materialize(w.blocked_looks().join(broadcast_if_small(supply.select(*LOOK)), LOOK).join(by_id, "account_id").select(*LOOK, "place"), "blocked")
-    lacking = blocked.groupBy(*LOOK).agg(F.count(F.lit(1)).alias("n_blocked"))
 
-    # The last unit goes to an account at this place at the latest, as only blocked accounts are passed over.
-    reach = F.least(F.lit(n_accounts), F.col("units") + F.coalesce("n_blocked", F.lit(0)))
-    reached = supply.join(lacking, LOOK, "left").select(*LOOK, "units", reach.alias("reach")).where("reach > 0")
-    starts = reached.withColumn("start", F.explode(F.expr(f"sequence(1L, reach, {STRETCH}L)")))
+    # After each blocked account, and before the first, places run side by side with ranks up to the next one.
+    by_place = Window.partitionBy(*LOOK).orderBy("place")
+    fronts = blocked.unionByName(supply.select(*LOOK, F.lit(0).cast("long").alias("place"))).select(
+        *LOOK, "place", (F.row_number().over(by_place) - 1).cast("long").alias("passed"), F.lead("place").over(by_place).alias("next")
+    )
+    end = F.least(F.coalesce(F.col("next") - 1, F.lit(n_accounts)), F.col("units") + F.col("passed"))
+    runs = fronts.join(supply, LOOK).select(*LOOK, "passed", (F.col("place") + 1).alias("start"), end.alias("end")).where("start <= end")
+    starts = runs.withColumn("start", F.explode(F.expr(f"sequence(start, end, {STRETCH}L)")))
     tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     listed = starts.repartition(tasks, *LOOK, "start").select(
-        *LOOK, "units", F.explode(F.sequence("start", F.least("reach", F.col("start") + STRETCH - 1))).alias("place"), F.lit(1).cast("long").alias("one")
+        *LOOK, "passed", F.explode(F.sequence("start", F.least("end", F.col("start") + STRETCH - 1))).alias("place")
     )
-    wanting = running_totals(listed.join(blocked, [*LOOK, "place"], "left_anti"), LOOK, ["place"], sums=["one"])
-    served = wanting.where("running_one <= units").select(*LOOK, "place", F.col("running_one").alias("rank")).withColumn(
+    served = listed.select(*LOOK, "place", (F.col("place") - F.col("passed")).alias("rank")).withColumn(
         "block", F.floor((F.col("rank") - 1) / BLOCK)
     )
 

@@ -6,7 +6,7 @@ import pytest
 
 from fixtures import ACCOUNT, write_fixture
 from lookbook.operators.together import remaining_together
-from lookbook.plans import requests
+from lookbook.plans import allocation, requests, wardrobe
 from lookbook.plans.report import Market
 from lookbook.schemas import WARDROBE_LISTINGS
 
@@ -67,6 +67,19 @@ def test_caps_share_a_filter_set(spark, base):
     assert {r.request_id: r["count"] for r in lines} == {0: 2, 1: 1, 2: 1, 3: 2}
 
 
+def test_accounts_of_a_look_are_not_totalled_one_by_one(spark, base, monkeypatch):
+    totalled, running_totals = [], allocation.running_totals
+
+    def counted(df, *args, **kwargs):
+        totalled.append(df.columns)
+        return running_totals(df, *args, **kwargs)
+
+    monkeypatch.setattr(allocation, "running_totals", counted)
+    got = allocation.allocate(wardrobe.Wardrobes(spark, base), allocation.read_current_quotes(spark, base)).collect()
+    assert sorted(r.id for r in got) == [2, 6, 10, 11, 14]
+    assert len(totalled) == 1 and "place" not in totalled[0]
+
+
 def test_pages_store_no_lines(spark, base, monkeypatch):
     stored, materialize = [], requests.materialize
     monkeypatch.setattr(requests, "materialize", lambda df, purpose: stored.append(df.columns) or materialize(df, purpose))

@@ -43,7 +43,8 @@ def fit_waves(daily: DataFrame, waves: list[int]) -> DataFrame:
 
     ``moved`` is the sum of the day's distances from the item's median, over ``n`` quotes.
     """
-    tried = daily.withColumn("wave", F.explode(F.array(*map(F.lit, waves))))
+    # An item's days come together first, so its sums for all wave lengths are made where they are.
+    tried = daily.repartition("item_id").withColumn("wave", F.explode(F.array(*map(F.lit, waves))))
     s, c = _wave(F.col("day"), F.col("wave"))
     terms = {"s": s, "c": c, "ss": s * s, "sc": s * c, "cc": c * c}
     sums = tried.groupBy("item_id", "wave").agg(

@@ -6,7 +6,7 @@ import pytest
 
 from fixtures import ACCOUNT, write_fixture
 from lookbook.operators.together import remaining_together
-from lookbook.plans import allocation, requests, wardrobe
+from lookbook.plans import allocation, forecast, requests, wardrobe
 from lookbook.plans.report import Market
 from lookbook.schemas import WARDROBE_LISTINGS
 
@@ -67,6 +67,13 @@ def test_caps_share_a_filter_set(spark, base):
     assert {r.request_id: r["count"] for r in lines} == {0: 2, 1: 1, 2: 1, 3: 2}
 
 
+def test_waves_are_fitted_where_an_items_days_are(spark):
+    daily = spark.createDataFrame([(1, d, 1, 0.1 * d) for d in range(9)], "item_id long, day int, n long, moved double")
+    fits = forecast.fit_waves(daily, [0, 7])
+    assert fits.count() == 2
+    assert plan(fits).count("Exchange") == 1
+
+
 def test_accounts_of_a_look_are_not_totalled_one_by_one(spark, base, monkeypatch):
     totalled, running_totals = [], allocation.running_totals
 

@@ -7,7 +7,7 @@ day per batch) and grouped into market-hour buckets for the work. Each
 micro-batch:
 
 1. appends its distinct rows to the row table;
-2. refreshes a per-(item, hour) summary holding each hour's last quote;
+2. brings a per-(item, hour) summary holding each hour's last quote up to date;
 3. recomputes, for every (item, hour) it touched and the item's next
    non-empty hour (whose first row may have gained a new predecessor),
    the complete alert set of that hour, taking the previous non-empty
@@ -33,6 +33,8 @@ from lookbook.streaming.feeds import FOLD_AFTER, fold_log, latest_by_key, read_f
 
 ROW_COLUMNS = ["item_id", "observed_at", "ingested_at", "sell_price"]
 ORDER = ["observed_at", "ingested_at", "sell_price"]
+# An item's market hour, with its day, by which stored rows are partitioned.
+BUCKET = ["item_id", "day", "bucket"]
 ALERT_COLUMNS = ["item_id", "observed_at", "ingested_at", "prev_sell", "sell", "drop"]
 
 HOURS_PER_DAY = 24
@@ -69,13 +71,11 @@ def read_summary(spark: SparkSession, path: str, parts: list[int], before: int)
     return read_log(spark, path, lambda log: latest_hours(log.where(F.col("part").isin(parts))), before)
 
 
-def bucket_alerts(rows: DataFrame, carries: DataFrame) -> DataFrame:
-    """Alerts of the rows of some (item, hour) buckets, given each bucket's carried predecessor."""
-    within = Window.partitionBy("item_id", "bucket").orderBy(*ORDER)
+def bucket_alerts(rows: DataFrame) -> DataFrame:
+    """Alerts of the rows of some (item, hour) buckets, which hold their bucket's carried predecessor as ``carry``."""
+    within = Window.partitionBy(*BUCKET).orderBy(*ORDER)
     seq = rows.withColumn("_lag", F.lag("sell_price").over(within)).withColumn("_first", F.row_number().over(within) == 1)
-    seq = seq.join(carries, ["item_id", "bucket"], "left")
-    prev = F.when(F.col("_first"), F.col("carry")).otherwise(F.col("_lag"))
-    seq = seq.withColumn("prev_sell", prev)
+    seq = seq.withColumn("prev_sell", F.when(F.col("_first"), F.col("carry")).otherwise(F.col("_lag")))
     hit = (F.col("prev_sell") > 0) & (F.col("sell_price") * DROP_ALERT_DENOMINATOR <= F.col("prev_sell") * DROP_ALERT_NUMERATOR)
     return seq.where(hit).select(
         "item_id",
@@ -94,48 +94,39 @@ def alert_batch_writer(root: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = (
-            batch.where(F.col("sell_price").isNotNull())
-            .select(*ROW_COLUMNS)
-            .distinct()
-            .withColumn("bucket", _hour())
-            .withColumn("day", _day_of_bucket())
-            .persist()
-        )
+        # Rows are dealt by hour once. Repeats are dropped, the rows written and the buckets listed where they are.
+        rows = batch.where(F.col("sell_price").isNotNull()).select(*ROW_COLUMNS).withColumn("bucket", _hour())
+        new = rows.withColumn("day", _day_of_bucket()).repartition("day", "bucket").distinct().persist()
         if new.isEmpty():
             new.unpersist()
             return
-        new.repartition("day", "bucket").write.mode("append").partitionBy("day").parquet(rows_path)
-        touched = new.select("item_id", "day", "bucket").distinct()
-        stored = spark.read.parquet(rows_path)
-        touched_rows = stored.join(touched, ["item_id", "day", "bucket"], "left_semi").distinct()
-        summary = touched_rows.groupBy("item_id", "bucket").agg(F.max(F.struct(*ORDER)).alias("last"))
+        new.write.mode("append").partitionBy("day").parquet(rows_path)
+        touched = new.groupBy(*BUCKET).agg(F.max(F.struct(*ORDER)).alias("last")).persist()
+        parts = [r.part for r in touched.select(_part_of_item().alias("part")).distinct().collect()]
+        summary = touched.select("item_id", "bucket", "last")
+        earlier = read_summary(spark, summary_path, parts, batch_id)
+        if earlier is not None:
+            known = earlier.select(*summary.columns).join(touched.select("item_id", "bucket"), ["item_id", "bucket"], "left_semi")
+            summary = summary.unionByName(known).groupBy("item_id", "bucket").agg(F.max("last").alias("last"))
         split = summary.withColumn("part", _part_of_item()).repartition("part")
         split.write.mode("overwrite").partitionBy("part").parquet(f"{summary_path}/batch={batch_id}")
 
-        parts = [r.part for r in touched.select(_part_of_item().alias("part")).distinct().collect()]
         items = touched.select("item_id").distinct()
         current = read_summary(spark, summary_path, parts, batch_id + 1).join(items, "item_id", "left_semi")
+        marked = current.join(touched.select("item_id", "bucket", F.lit(True).alias("new")), ["item_id", "bucket"], "left")
         by_item = Window.partitionBy("item_id").orderBy("bucket")
-        links = current.select(
-            "item_id",
-            "bucket",
-            F.lag("last.sell_price").over(by_item).alias("carry"),
-            F.lead("bucket").over(by_item).alias("next_bucket"),
+        links = marked.select(
+            "item_id", "bucket", "new", F.lag("last.sell_price").over(by_item).alias("carry"), F.lag("new").over(by_item).alias("after_new")
         )
-        touched_links = links.join(touched.drop("day"), ["item_id", "bucket"], "left_semi")
-        redo = touched_links.select("item_id", "bucket").unionByName(
-            touched_links.where(F.col("next_bucket").isNotNull()).select("item_id", F.col("next_bucket").alias("bucket"))
-        ).distinct()
-        carries = links.join(redo, ["item_id", "bucket"], "left_semi").select("item_id", "bucket", "carry")
-        redo_days = redo.withColumn("day", _day_of_bucket())
-        redo_rows = stored.join(redo_days, ["item_id", "day", "bucket"], "left_semi").drop("day").distinct()
-        alerts = bucket_alerts(redo_rows, carries)
+        redo = links.where("new or after_new").select("item_id", _day_of_bucket().alias("day"), "bucket", "carry").persist()
+        redo_rows = spark.read.parquet(rows_path).join(redo, BUCKET).distinct()
+        alerts = bucket_alerts(redo_rows)
         markers = redo.select("item_id", "bucket", *[F.lit(None).alias(c) for c in ALERT_COLUMNS[1:]])
         typed = alerts.select("item_id", "bucket", *ALERT_COLUMNS[1:])
         out = typed.unionByName(markers.select(*[F.col(c).cast(typed.schema[c].dataType) for c in typed.columns]))
         upsert_log_writer(alerts_path)(out, batch_id)
-        new.unpersist()
+        for kept in (new, touched, redo):
+            kept.unpersist()
 
     return write
 

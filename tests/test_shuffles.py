@@ -9,6 +9,7 @@ from lookbook.operators.together import remaining_together
 from lookbook.plans import allocation, forecast, requests, wardrobe
 from lookbook.plans.report import Market
 from lookbook.schemas import WARDROBE_LISTINGS
+from lookbook.streaming.alerts import bucket_alerts
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,13 @@ def test_accounts_of_a_look_are_not_totalled_one_by_one(spark, base, monkeypatch
     assert len(totalled) == 1 and "place" not in totalled[0]
 
 
+def test_alerts_are_found_where_an_hours_rows_are(spark):
+    t = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, t + dt.timedelta(minutes=n), t, price, 5, 0, 100) for n, price in enumerate([60, 50, 30])]
+    schema = "item_id long, observed_at timestamp, ingested_at timestamp, sell_price long, bucket long, day long, carry long"
+    found = bucket_alerts(spark.createDataFrame(rows, schema).repartition("day", "bucket"))
+    assert plan(found).count("Exchange") == 1
+    assert {(r.prev_sell, r.sell) for r in found.collect()} == {(100, 60), (50, 30)}
 def test_pages_store_no_lines(spark, base, monkeypatch):
     stored, materialize = [], requests.materialize
     monkeypatch.setattr(requests, "materialize", lambda df, purpose: stored.append(df.columns) or materialize(df, purpose))

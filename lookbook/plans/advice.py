@@ -110,9 +110,12 @@ def review_open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = orders.join(broadcast_if_small(looks.withColumnRenamed("id", "item_id"), stored=True), "item_id")
     key = ["account_id", "code"]
     strongest = orders.groupBy(*key).agg(F.min(F.struct((-F.col("price")).alias("p"), "order_id"))["order_id"].alias("best"))
+    strongest = materialize(strongest, "strongest-orders")
     skins = w.skins().select("account_id", look_code(F.lit("skin"), F.col("skinid")).alias("code"))
     minis = w.minis().select("account_id", look_code(F.lit("mini"), F.col("miniid")).alias("code"))
-    owned = skins.unionByName(minis).distinct().withColumn("owned", F.lit(True))
+    # Accounts own far more looks than they order, so only those on order go on.
+    on_order = broadcast_if_small(strongest.select(*key), stored=True)
+    owned = skins.unionByName(minis).join(on_order, key, "left_semi").distinct().withColumn("owned", F.lit(True))
     standing = strongest.join(owned, key, "left")
     judged = orders.join(standing, key).join(broadcast_if_small(cheapest), "code", "left")
     advice = _advice(F.col("owned").isNotNull(), F.col("best"))

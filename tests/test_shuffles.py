@@ -6,7 +6,7 @@ import pytest
 
 from fixtures import ACCOUNT, write_fixture
 from lookbook.operators.together import remaining_together
-from lookbook.plans import allocation, forecast, requests, wardrobe
+from lookbook.plans import advice, allocation, forecast, requests, wardrobe
 from lookbook.plans.report import Market
 from lookbook.schemas import WARDROBE_LISTINGS
 from lookbook.streaming.alerts import bucket_alerts
@@ -75,6 +75,12 @@ def test_waves_are_fitted_where_an_items_days_are(spark):
     assert plan(fits).count("Exchange") == 1
 
 
+def test_only_looks_on_order_are_compared_with_orders(spark, base):
+    found = advice.review_open_orders(spark, base)
+    assert "LeftSemi" in plan(found)
+    assert {(r.order_id, r.advice) for r in found.collect()} == {(5001, "repeated"), (5002, "buy now"), (5003, "keep")}
+
+
 def test_accounts_of_a_look_are_not_totalled_one_by_one(spark, base, monkeypatch):
     totalled, running_totals = [], allocation.running_totals
 

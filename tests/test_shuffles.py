@@ -75,6 +75,12 @@ def test_waves_are_fitted_where_an_items_days_are(spark):
     assert plan(fits).count("Exchange") == 1
 
 
+def test_owned_skins_are_counted_without_another_distinct(spark, base):
+    found = wardrobe.collection_completion_by_account(spark, base)
+    assert "count(distinct" not in found._jdf.queryExecution().analyzed().toString()
+    assert {(r.type, r.total_skins, r.owned) for r in found.collect()} == {("Armor", 2, 1), ("Weapon", 3, 0), ("Back", 1, 0)}
+
+
 def test_only_looks_on_order_are_compared_with_orders(spark, base):
     found = advice.review_open_orders(spark, base)
     assert "LeftSemi" in plan(found)

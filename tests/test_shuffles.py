@@ -122,3 +122,22 @@ def test_filtered_report_keeps_looks_together(spark, tmp_path):
     listings.write.mode("append").parquet(f"{folder}/wardrobe_listings.parquet")
     ids = [r.id for r in requests.filtered_unlocks(Market(spark, folder)).collect()]
     assert 1 + sum(a != b for a, b in zip(ids, ids[1:])) == len(set(ids)) > 1
+
+
+def test_looks_of_reports_are_merged_before_they_are_shuffled(spark, base, monkeypatch):
+    def made_distinct(*args):
+        raise AssertionError("looks were shuffled one by one")
+
+    market = Market(spark, base)
+    assert set(market.w.listed_looks().collect()) == set(market.w.blocked_looks().collect())
+    monkeypatch.setattr(wardrobe, "blocked_skins", made_distinct)
+    monkeypatch.setattr(wardrobe, "blocked_minis", made_distinct)
+    assert requests.filtered_unlocks(market).count() > 0
+
+
+def test_skins_owned_and_on_order_count_once(spark):
+    items = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, None)], "id long, skin long")
+    skins = spark.createDataFrame([(7, 10), (8, 10), (8, 30)], "account_id long, skinid long")
+    orders = spark.createDataFrame([(7, 1), (7, 2), (7, 3), (9, 1), (9, 2), (9, 4)], "account_id long, itemid long")
+    counts = {r.skin: r["_blocked"] for r in wardrobe.count_skin_blocks(items, skins, orders).collect()}
+    assert counts == {10: 3, 20: 1, 30: 1}

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from fixtures import ACCOUNT, write_fixture
-from lookbook.operators.together import remaining_together
-from lookbook.plans import advice, allocation, forecast, requests, wardrobe
+from lookbook.operators import together
+from lookbook.operators.together import remaining_together, remaining_totals
+from lookbook.plans import advice, allocation, forecast, report, requests, wardrobe
 from lookbook.plans.report import Market
 from lookbook.schemas import WARDROBE_LISTINGS
 from lookbook.streaming.alerts import bucket_alerts
@@ -141,3 +142,30 @@ def test_skins_owned_and_on_order_count_once(spark):
     orders = spark.createDataFrame([(7, 1), (7, 2), (7, 3), (9, 1), (9, 2), (9, 4)], "account_id long, itemid long")
     counts = {r.skin: r["_blocked"] for r in wardrobe.count_skin_blocks(items, skins, orders).collect()}
     assert counts == {10: 3, 20: 1, 30: 1}
+
+
+def test_running_totals_shuffle_no_lines(spark, base, monkeypatch):
+    # The lines of an account come from one task, so no window gathers them afterwards.
+    assert "Window" not in plan(report.report_running_totals(spark, base))
+
+    monkeypatch.setattr(together, "OWNERS_TOGETHER", 2)
+    prices = [None if i < 70 or i % 5 == 0 else i for i in range(1100)]
+    held = {n: {i for i in range(1100) if n and i % (n + 1) == 0} for n in range(40)} | {40: set(range(1100)), 41: set(range(1099))}
+    got = remaining_totals(
+        spark.createDataFrame([(n,) for n in held], "owner long"),
+        spark.createDataFrame([(i, i + 5000, p) for i, p in enumerate(prices)], "place long, value long, price long"),
+        spark.createDataFrame([(n, i + 5000) for n, places in held.items() for i in places] * 2, "owner long, value long"),
+        "owner",
+        "value",
+        ["place"],
+        sums=["price"],
+    )
+    expected = set()
+    for n, places in held.items():
+        total = None
+        for position, i in enumerate((i for i in range(1100) if i not in places), 1):
+            total = total if prices[i] is None else (total or 0) + prices[i]
+            expected.add((n, i, i + 5000, prices[i], position, total))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(expected)
+    assert set(rows) == expected
